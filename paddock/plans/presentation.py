@@ -125,10 +125,12 @@ def affected_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
     return race_results.join(years, "race_year", "left_semi").select(*race_results.columns)
 
 
-STANDINGS_ORDER = (
-    ("total_points", F.desc_nulls_last("total_points")),
-    ("wins", F.desc_nulls_last("wins")),
-)
+def standings_order():
+    """Points, then wins, both descending; NULL totals last."""
+    return (
+        ("total_points", F.desc_nulls_last("total_points")),
+        ("wins", F.desc_nulls_last("wins")),
+    )
 
 
 def standings(race_results: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -141,7 +143,7 @@ def standings(race_results: DataFrame, group: Sequence[str]) -> DataFrame:
         F.sum("points").cast("double").alias("total_points"),
         F.count_if(F.col("position") == 1).alias("wins"),
     )
-    return rank_within(agg, ["race_year"], STANDINGS_ORDER, "rank")
+    return rank_within(agg, ["race_year"], standings_order(), "rank")
 
 
 def driver_standings(race_results: DataFrame) -> DataFrame:

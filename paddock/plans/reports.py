@@ -14,7 +14,8 @@ from paddock.operators.ranking import rank_within, running_total
 from paddock.plans.inputs import Inputs
 from paddock.plans.processed import rows_per_race as _rows_per_race
 
-AVG_DESC = (("avg_points", F.desc_nulls_last("avg_points")),)
+def avg_desc():
+    return (("avg_points", F.desc_nulls_last("avg_points")),)
 
 
 def results_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +154,7 @@ def dominant_teams(spark: SparkSession, tables_dir: str, first_year: int = 2011,
 
 def _ranking(inp: Inputs, key: str, minimum: int, rank_name: str) -> DataFrame:
     kept = _score_summary(inp.calculated_results, key).where(F.col("total_races") >= minimum)
-    return rank_within(kept, [], AVG_DESC, rank_name).orderBy(F.desc_nulls_last("avg_points"))
+    return rank_within(kept, [], avg_desc(), rank_name).orderBy(F.desc_nulls_last("avg_points"))
 
 
 def driver_ranking(spark: SparkSession, tables_dir: str, minimum: int = 50) -> DataFrame:
