@@ -198,7 +198,8 @@ def refresh_standings(presentation: Layer, file_date: str) -> None:
     for table, fn in (("driver_standings", driver_standings),
                       ("constructor_standings", constructor_standings)):
         fresh = fn(touched)
-        presentation.merge(fresh, table, "race_year", lambda current, batch: batch, tag=file_date)
+        presentation.merge(fresh, table, "race_year", lambda current, batch: batch, tag=file_date,
+                           may_empty=False)
 
 
 def refresh_calculated_results(processed: Layer, presentation: Layer, file_date: str,

@@ -142,15 +142,19 @@ class Layer:
         rows when run again instead of merging the batch a second time.
         """
         keys = list(keys)
-        self.merge(batch, table, partition_by, lambda current, b: changes.upsert(current, b, keys), tag)
+        self.merge(batch, table, partition_by, lambda current, b: changes.upsert(current, b, keys), tag,
+                   may_empty=False)
 
     def merge(self, batch: DataFrame, table: str, partition_by: str,
-              combine: Callable[[DataFrame, DataFrame], DataFrame], tag: str | None = None) -> None:
+              combine: Callable[[DataFrame, DataFrame], DataFrame], tag: str | None = None,
+              may_empty: bool = True) -> None:
         """Rewrite the partitions ``batch`` touches with ``combine(stored, batch)``.
 
         ``stored`` holds only the stored rows of those partitions. Touched
-        partitions that the combination leaves empty are dropped. The first
-        write creates the table from ``combine(None, batch)``.
+        partitions that the combination leaves empty are dropped; a caller
+        whose combination never empties a partition (an upsert) passes
+        ``may_empty=False`` to skip that check. The first write creates the
+        table from ``combine(None, batch)``.
         """
         if not self.exists(table):
             self.overwrite(combine(None, batch), table, partition_by)
@@ -164,8 +168,9 @@ class Layer:
             current = stored.join(touched, stored[partition_by].eqNullSafe(touched[partition_by]), "left_semi")
             staged = self._stage(combine(current, batch), table, tag)
         self.overwrite_partitions(staged, table, partition_by)
-        emptied = touched.join(staged.select(partition_by).distinct(), partition_by, "left_anti")
-        self.drop_partitions(table, partition_by, emptied)
+        if may_empty:
+            emptied = touched.join(staged.select(partition_by).distinct(), partition_by, "left_anti")
+            self.drop_partitions(table, partition_by, emptied)
 
     @staticmethod
     def _staging_name(table: str, tag: str | None) -> str:
