@@ -46,25 +46,28 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Iterable[str]) ->
 
     ``target`` ``None`` is a first load: the source is inserted as it is.
     The stored rows a key matches are each replaced, so their number stays.
+    Stored and source rows with a full key meet in one shuffle on the key
+    (a window counting each side); rows with a NULL key pass through.
     """
     keys = list(keys)
     if target is None:
         return source
     source = _align(source, target)
-    src_keys = source.where(keys_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_src_n"))
-    matched = (
-        target.join(src_keys.select(*keys), keys, "left_semi")
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("_tgt_n"))
-        .join(src_keys, keys)
-    )
-    kept = target.join(src_keys.select(*keys), keys, "left_anti")
-    incoming = source.join(matched, keys, "left").withColumn(
+    both = target.withColumn("_src", F.lit(False)).unionByName(source.withColumn("_src", F.lit(True)))
+    w = Window.partitionBy(*keys)
+    keyed = both.where(keys_present(keys)).withColumns({
+        "_src_n": F.sum(F.col("_src").cast("int")).over(w),
+        "_tgt_n": F.sum((~F.col("_src")).cast("int")).over(w),
+    })
+    kept = keyed.where(~F.col("_src") & (F.col("_src_n") == 0)).withColumn("_copies", F.lit(1))
+    incoming = keyed.where(F.col("_src")).withColumn(
         "_copies",
-        F.when(F.col("_tgt_n").isNull(), F.lit(1))
+        F.when(F.col("_tgt_n") == 0, F.lit(1))
         .when(F.col("_src_n") > 1, F.raise_error(F.lit(AMBIGUOUS_MATCH)))
         .otherwise(F.col("_tgt_n")),
-    ).drop("_tgt_n", "_src_n")
-    return kept.unionByName(_repeat(incoming, "_copies").select(*target.columns))
+    )
+    merged = _repeat(kept.unionByName(incoming), "_copies").select(*target.columns)
+    return both.where(~keys_present(keys)).select(*target.columns).unionByName(merged)
 
 
 def upsert_columns(

@@ -30,20 +30,43 @@ def rank_within(df: DataFrame, partition: Sequence[str], order: Sequence[tuple[s
 
     ``order`` pairs each ordering column with its sort expression, e.g.
     ``("total_points", F.desc_nulls_last("total_points"))``. NULLs in
-    partition or order columns compare equal to each other.
+    partition or order columns compare equal to each other. With no
+    partition columns the rank is global and computed without moving all
+    rows to one task (see ``_global_ahead``).
     """
     part, cols = list(partition), [c for c, _ in order]
     keys = part + cols
     alias = {c: f"_rk{i}" for i, c in enumerate(keys)}
     hist = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    spec = Window.partitionBy(*part) if part else Window
-    ahead = spec.orderBy(*[e for _, e in order]).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn(name, (F.coalesce(F.sum("_n").over(ahead), F.lit(0)) + 1).cast("int"))
+    if part:
+        ahead = Window.partitionBy(*part).orderBy(*[e for _, e in order]).rowsBetween(
+            Window.unboundedPreceding, -1)
+        hist = hist.withColumn("_ahead", F.coalesce(F.sum("_n").over(ahead), F.lit(0)))
+    else:
+        hist = _global_ahead(hist, [e for _, e in order])
+    hist = hist.withColumn(name, (F.col("_ahead") + 1).cast("int"))
     hist = hist.select(*[F.col(c).alias(alias[c]) for c in keys], name)
     on = reduce(lambda a, b: a & b, [df[c].eqNullSafe(hist[alias[c]]) for c in keys])
     return df.join(hist, on, "inner").select(*[df[c] for c in df.columns], hist[name])
 
 
+def _global_ahead(hist: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows strictly ahead of each distinct tuple, over the whole table.
+
+    The distinct tuples are range-partitioned in sort order; each range is
+    summed on its own, and a range's offset is the total of the ranges
+    before it (one small row per range). No single task sees every row.
+    """
+    ranged = hist.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ranged = ranged.withColumn("_within", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total")
+    return ranged.join(F.broadcast(offsets), "_part").withColumn(
+        "_ahead", F.col("_offset") + F.col("_within")).drop("_part", "_within", "_offset")
+
+
 def running_total(df: DataFrame, group: Sequence[str], value: str, order: Sequence[str],
                   chunk: Column, name: str) -> DataFrame:
     """Add ``name`` = sum of ``value`` (NULL as 0) over the group's rows at or before this one.

@@ -215,18 +215,28 @@ def drivers_first_season_left(spark: SparkSession, tables_dir: str, season_a: in
 
 
 def driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Career totals per driver id: seasons, starts, wins, podiums, points."""
+    """Career totals per driver id: seasons, starts, wins, podiums, points.
+
+    Rows are first reduced to one per (driver, race), so the per-driver
+    totals are plain sums: no distinct aggregation has to expand the rows of
+    a driver who raced everywhere.
+    """
     inp = Inputs(spark, tables_dir)
     res = inp.processed("results").where(F.col("driver_id").isNotNull())
     races = inp.snapshot("races").select("race_id", "race_year")
-    rows = res.join(races, "race_id")
-    return rows.groupBy("driver_id").agg(
+    per_race = res.join(races, "race_id").groupBy("driver_id", "race_id").agg(
+        F.max("race_year").alias("race_year"),
+        F.max((F.col("position") == 1).cast("int")).alias("_won"),
+        F.max((F.col("position") <= 3).cast("int")).alias("_podium"),
+        F.sum("points").cast("double").alias("_points"),
+    )
+    return per_race.groupBy("driver_id").agg(
         F.min("race_year").alias("first_year"),
         F.max("race_year").alias("last_year"),
-        F.count_distinct("race_id").alias("starts"),
-        F.count_distinct(F.when(F.col("position") == 1, F.col("race_id"))).alias("wins"),
-        F.count_distinct(F.when(F.col("position") <= 3, F.col("race_id"))).alias("podiums"),
-        F.sum("points").cast("double").alias("total_points"),
+        F.count(F.lit(1)).alias("starts"),
+        F.coalesce(F.sum("_won"), F.lit(0)).cast("bigint").alias("wins"),
+        F.coalesce(F.sum("_podium"), F.lit(0)).cast("bigint").alias("podiums"),
+        F.sum("_points").alias("total_points"),
     )
 
 
