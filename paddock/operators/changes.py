@@ -36,6 +36,16 @@ def _align(df: DataFrame, like: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
 
 
+def unmatched_salt(keys: Iterable[str]) -> Column:
+    """0 for a row with a full key; a unique value for a row with a NULL key.
+
+    Added to a window's partition key, it keeps every NULL-key row in a
+    group of its own (such rows never match), so one pass over the data
+    handles both kinds of rows and NULL keys never pile up in one task.
+    """
+    return F.when(keys_present(keys), F.lit(0)).otherwise(F.monotonically_increasing_id() + 1)
+
+
 def _repeat(df: DataFrame, copies: str) -> DataFrame:
     """Emit each row ``copies`` times (1 for nearly every row)."""
     return df.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col(copies).cast("int")))).drop("_copy", copies)
@@ -54,8 +64,8 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Iterable[str]) ->
         return source
     source = _align(source, target)
     both = target.withColumn("_src", F.lit(False)).unionByName(source.withColumn("_src", F.lit(True)))
-    w = Window.partitionBy(*keys)
-    keyed = both.where(keys_present(keys)).withColumns({
+    w = Window.partitionBy(*keys, "_salt")
+    keyed = both.withColumn("_salt", unmatched_salt(keys)).withColumns({
         "_src_n": F.sum(F.col("_src").cast("int")).over(w),
         "_tgt_n": F.sum((~F.col("_src")).cast("int")).over(w),
     })
@@ -66,8 +76,7 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Iterable[str]) ->
         .when(F.col("_src_n") > 1, F.raise_error(F.lit(AMBIGUOUS_MATCH)))
         .otherwise(F.col("_tgt_n")),
     )
-    merged = _repeat(kept.unionByName(incoming), "_copies").select(*target.columns)
-    return both.where(~keys_present(keys)).select(*target.columns).unionByName(merged)
+    return _repeat(kept.unionByName(incoming), "_copies").select(*target.columns)
 
 
 def upsert_columns(
@@ -132,8 +141,8 @@ def replay_upserts(changes: DataFrame, keys: Iterable[str], version: str = "vers
     """
     keys = list(keys)
     v = F.col(version)
-    w = Window.partitionBy(*keys)
-    keyed = changes.where(keys_present(keys)).withColumns({
+    w = Window.partitionBy(*keys, "_salt")
+    keyed = changes.withColumn("_salt", unmatched_salt(keys)).withColumns({
         "_first": F.min(v).over(w),
         "_last": F.max(v).over(w),
     })
@@ -148,6 +157,5 @@ def replay_upserts(changes: DataFrame, keys: Iterable[str], version: str = "vers
         F.when(F.col("_later_rows") > F.col("_later_loads"), F.raise_error(F.lit(AMBIGUOUS_MATCH)))
         .when(F.col("_last") > F.col("_first"), F.col("_n_first"))
         .otherwise(F.lit(1)),
-    ).drop("_first", "_last", "_n_first", "_later_rows", "_later_loads")
-    unkeyed = changes.where(~keys_present(keys))
-    return unkeyed.unionByName(_repeat(latest, "_copies"))
+    ).drop("_first", "_last", "_n_first", "_later_rows", "_later_loads", "_salt")
+    return _repeat(latest, "_copies")

@@ -152,8 +152,7 @@ def affected_seasons(spark: SparkSession, tables_dir: str, file_date: str = DELI
 def calculated_results_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the score table from all processed results and store it."""
     _, presentation = _store(spark, "calculated-full")
-    presentation.overwrite(Inputs(spark, tables_dir).calculated_results, "calculated_race_results")
-    return presentation.table("calculated_race_results")
+    return presentation.create_as(Inputs(spark, tables_dir).calculated_results, "calculated_race_results")
 
 
 def race_results_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -88,6 +88,11 @@ class Layer:
             w = w.partitionBy(partition_by)
         w.saveAsTable(self.name(table))
 
+    def create_as(self, df: DataFrame, table: str) -> DataFrame:
+        """``CREATE TABLE … USING parquet AS SELECT``: store a query's result as a new table."""
+        self.spark.sql(f"CREATE TABLE {self.name(table)} USING parquet AS SELECT * FROM {{src}}", src=df)
+        return self.table(table)
+
     def append(self, df: DataFrame, table: str) -> None:
         df.write.mode("append").format("parquet").saveAsTable(self.name(table))
 
