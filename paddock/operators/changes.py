@@ -36,14 +36,18 @@ def _align(df: DataFrame, like: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
 
 
-def unmatched_salt(keys: Iterable[str]) -> Column:
-    """0 for a row with a full key; a unique value for a row with a NULL key.
-
-    Added to a window's partition key, it keeps every NULL-key row in a
-    group of its own (such rows never match), so one pass over the data
-    handles both kinds of rows and NULL keys never pile up in one task.
+def unmatched_salt(keys: Iterable[str], side: Column, columns: Iterable[str]) -> Column:
+    """NULL for a row with a full key; for a row with a NULL key, its ``side``
+    (load number or stored/incoming) with a hash of the whole row.
+
+    Added to a window's partition key, it splits NULL-key rows (which never
+    match) into small groups that never mix two sides, so one pass over the
+    data handles both kinds of rows and NULL keys never pile up in one task.
+    The value depends only on the row, so a recomputed task routes every row
+    the same way.
     """
-    return F.when(keys_present(keys), F.lit(0)).otherwise(F.monotonically_increasing_id() + 1)
+    return F.when(keys_present(keys), F.lit(None)).otherwise(
+        F.struct(side.alias("side"), F.xxhash64(*[F.col(c) for c in columns]).alias("row")))
 
 
 def _repeat(df: DataFrame, copies: str) -> DataFrame:
@@ -65,7 +69,7 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Iterable[str]) ->
     source = _align(source, target)
     both = target.withColumn("_src", F.lit(False)).unionByName(source.withColumn("_src", F.lit(True)))
     w = Window.partitionBy(*keys, "_salt")
-    keyed = both.withColumn("_salt", unmatched_salt(keys)).withColumns({
+    keyed = both.withColumn("_salt", unmatched_salt(keys, F.col("_src"), target.columns)).withColumns({
         "_src_n": F.sum(F.col("_src").cast("int")).over(w),
         "_tgt_n": F.sum((~F.col("_src")).cast("int")).over(w),
     })
@@ -142,7 +146,7 @@ def replay_upserts(changes: DataFrame, keys: Iterable[str], version: str = "vers
     keys = list(keys)
     v = F.col(version)
     w = Window.partitionBy(*keys, "_salt")
-    keyed = changes.withColumn("_salt", unmatched_salt(keys)).withColumns({
+    keyed = changes.withColumn("_salt", unmatched_salt(keys, v, changes.columns)).withColumns({
         "_first": F.min(v).over(w),
         "_last": F.max(v).over(w),
     })
