@@ -261,5 +261,8 @@ def new_store(spark: SparkSession, root: str) -> tuple[Layer, Layer]:
     """A fresh processed and presentation layer under ``root``."""
     tag = root.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
     processed = Layer(spark, f"processed_{tag}", f"{root}/processed")
+    for feed in FACT_FEEDS:
+        processed.cluster(feed, "file_date")
     presentation = Layer(spark, f"presentation_{tag}", f"{root}/presentation")
+    presentation.cluster("race_results", "file_date")
     return processed, presentation

@@ -60,6 +60,7 @@ class Layer:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self.clustering: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
     def name(self, table: str) -> str:
@@ -81,9 +82,23 @@ class Layer:
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
+    def cluster(self, table: str, column: str) -> None:
+        """Sort ``table``'s rows by ``column`` inside each written file.
+
+        Parquet then keeps tight min/max statistics per row group, so a filter
+        on the column (such as one delivery's ``file_date``) skips the rest.
+        """
+        self.clustering[table] = column
+
+    def _clustered(self, df: DataFrame, table: str, partition_by: str | None) -> DataFrame:
+        col = self.clustering.get(table)
+        if col is None:
+            return df
+        return df.sortWithinPartitions(*([partition_by] if partition_by else []), col)
+
     def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> None:
         """Replace the table whole (created if absent)."""
-        w = df.write.mode("overwrite").format("parquet")
+        w = self._clustered(df, table, partition_by).write.mode("overwrite").format("parquet")
         if partition_by:
             w = w.partitionBy(partition_by)
         w.saveAsTable(self.name(table))
@@ -108,7 +123,8 @@ class Layer:
             return
         stored = self.table(table).columns
         with session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            df.select(*stored).write.insertInto(self.name(table), overwrite=True)
+            self._clustered(df.select(*stored), table, partition_by).write.insertInto(
+                self.name(table), overwrite=True)
 
     def drop_partitions(self, table: str, column: str, values: DataFrame) -> None:
         """Remove every partition whose value appears in ``values[column]``.

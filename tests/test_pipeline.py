@@ -105,3 +105,12 @@ def test_season_read_prunes_partitions(spark, small):
     from paddock.plans.sql_access import scan_partitioned_races
     plan = plan_text(scan_partitioned_races(spark, small, 2020))
     assert "PartitionFilters: [isnotnull(race_year" in plan and "(race_year" in plan
+
+
+def test_full_reload_rebuilds_the_same_tables(spark, small):
+    landing = TableLanding(spark, small)
+    processed, _ = P.new_store(spark, new_run_dir(spark, "test-reload"))
+    first = dict(P.load_all_deliveries(processed, landing).collect())
+    again = dict(P.load_all_deliveries(processed, landing, full_reload=True).collect())
+    assert first == again
+    assert same_rows(P.stored(processed, "qualifying"), P.processed_state(landing, "qualifying"))
