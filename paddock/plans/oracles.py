@@ -4,7 +4,9 @@ Each ``sql/<query>.sql`` file states what one query returns, directly over
 the delivered feed tables (registered as views under their feed names).
 ``_shared_tables.sql`` defines the processed tables and race_results after
 all three deliveries once; every query is prefixed with those definitions.
-Tests compare each Spark query with its SQL.
+Tests compare each Spark query with its SQL. Files under
+``sql/without_load_time`` state queries whose rows also carry load instants,
+minus those columns.
 """
 
 from __future__ import annotations
@@ -18,12 +20,12 @@ def _read(name: str) -> str:
     return resources.files("paddock.plans").joinpath("sql", name).read_text()
 
 
-def oracle_queries() -> dict[str, str]:
+def oracle_queries(folder: str = "sql") -> dict[str, str]:
     """Query name to complete DuckDB SQL."""
     shared = "\n".join(line for line in _read(SHARED).splitlines() if not line.startswith("--"))
     out = {}
-    for entry in sorted(resources.files("paddock.plans").joinpath("sql").iterdir(), key=lambda p: p.name):
-        if not entry.name.endswith(".sql") or entry.name == SHARED:
+    for entry in sorted(resources.files("paddock.plans").joinpath(folder).iterdir(), key=lambda p: p.name):
+        if not entry.is_file() or not entry.name.endswith(".sql") or entry.name == SHARED:
             continue
         body = entry.read_text().strip().rstrip(";")
         if body.upper().startswith("WITH "):
@@ -32,3 +34,15 @@ def oracle_queries() -> dict[str, str]:
         else:
             out[entry.name[:-4]] = f"WITH {shared}\n{body}"
     return out
+
+
+LOAD_TIME_COLUMNS = ("ingestion_date", "created_date", "updated_date")
+
+
+def load_time_free_queries() -> dict[str, str]:
+    """SQL for queries whose rows carry load instants, without those columns.
+
+    The instants depend on when a job ran, so these are compared with the
+    query's output after dropping ``LOAD_TIME_COLUMNS``.
+    """
+    return oracle_queries("sql/without_load_time")

@@ -77,3 +77,17 @@ laps_distinct AS (
          max("time") AS "time", max(milliseconds) AS milliseconds
   FROM lap_times GROUP BY ALL
 )
+,
+facts_latest AS (
+  SELECT 'pit_stops' AS feed, count(*) AS n FROM (
+    SELECT *, max(file_date) OVER (PARTITION BY raceId, driverId, stop) AS last_d FROM pit_stops)
+  WHERE file_date = last_d
+  UNION ALL
+  SELECT 'lap_times', count(*) FROM (
+    SELECT *, max(file_date) OVER (PARTITION BY raceId, driverId, lap) AS last_d FROM lap_times)
+  WHERE file_date = last_d
+  UNION ALL
+  SELECT 'qualifying', count(*) FROM (
+    SELECT *, max(file_date) OVER (PARTITION BY qualifyId, raceId) AS last_d FROM qualifying)
+  WHERE file_date = last_d
+)

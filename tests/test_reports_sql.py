@@ -6,17 +6,20 @@ import duckdb
 import pytest
 
 from paddock.plans import calendar, jobs, laps, reports, sql_access
-from paddock.plans.oracles import oracle_queries
+from paddock.plans.oracles import LOAD_TIME_COLUMNS, load_time_free_queries, oracle_queries
 
 FEEDS = ("circuits", "constructors", "races", "drivers", "results", "pit_stops", "lap_times", "qualifying")
 MODULES = (reports, calendar, laps, jobs, sql_access)
 # Queries that need input files built first are checked elsewhere.
-NEEDS_FILES = {"external_csv_table", "external_json_table", "lap_times_stream_summary"}
+NEEDS_FILES = {"external_csv_table", "external_json_table", "lap_times_stream_summary",
+               "driver_three_day_merge", "load_deliveries_from_files"}
 # Stateful pipelines: checked on the smallest tables only, for time.
 STATEFUL = {"driver_standings", "constructor_standings", "results_as_of_version",
             "results_as_of_timestamp", "results_change_history", "overwrite_result_partitions",
             "drop_batch_partitions", "results_update_where", "results_delete_where",
-            "calculated_results_full"}
+            "calculated_results_full", "baseline_history", "load_all_deliveries",
+            "ingest_delivery", "presentation_refresh", "results_quarantine", "scan_partitioned_races",
+            "write_path_modes", "insert_by_name"}
 
 
 def function_for(name):
@@ -54,3 +57,14 @@ def test_query_matches_reference_sql(spark, data_root, name, folder):
     got_rows = sorted((tuple(norm(x) for x in r) for r in got), key=repr)
     want_rows = sorted((tuple(norm(x) for x in r) for r in want), key=repr)
     assert got_rows == want_rows
+
+TIMED = sorted(n for n in load_time_free_queries() if n != "results_stream_upsert")
+
+
+@pytest.mark.parametrize("name", TIMED)
+def test_stored_job_matches_reference_sql(spark, data_root, name):
+    tables = f"{data_root}/sf0.001"
+    got = function_for(name)(spark, tables).drop(*LOAD_TIME_COLUMNS).collect()
+    want = duck(tables).execute(load_time_free_queries()[name]).fetchall()
+    assert sorted((tuple(norm(x) for x in r) for r in got), key=repr) == \
+        sorted((tuple(norm(x) for x in r) for r in want), key=repr)
