@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 AMBIGUOUS_MATCH = "merge failed: several source rows match one stored row"
 
@@ -95,23 +96,37 @@ def upsert_columns(
     Expressions see the stored row as ``tgt.<col>`` and the source row as
     ``src.<col>``. On a match only ``update_set`` columns change; the others
     keep their stored value. An inserted row takes ``insert_values`` and NULL
-    in every unlisted column.
+    in every unlisted column. Stored and source rows meet in one shuffle on
+    the key: each stored row picks up its (single) matching source row from
+    a window over the key.
     """
     keys = list(keys)
-    cond = reduce(lambda a, b: a & b, [F.col(f"tgt.{k}") == F.col(f"src.{k}") for k in keys])
-    src_n = source.where(keys_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_src_n"))
-    src = source.join(src_n, keys, "left").alias("src")
-    tgt = target.alias("tgt")
+    tgt_type = T.StructType([T.StructField(f.name, f.dataType) for f in target.schema.fields])
+    src_type = T.StructType([T.StructField(f.name, f.dataType) for f in source.schema.fields])
+    key_cols = [F.col(k).alias(f"_k_{k}") for k in keys]
+    stored = target.select(F.struct(*target.columns).alias("tgt"), F.lit(None).cast(src_type).alias("src"),
+                           *key_cols, F.lit(False).alias("_src"))
+    incoming = source.select(F.lit(None).cast(tgt_type).alias("tgt"), F.struct(*source.columns).alias("src"),
+                             *key_cols, F.lit(True).alias("_src"))
+    kk = [f"_k_{k}" for k in keys]
+    both = stored.unionByName(incoming).withColumn(
+        "_salt", unmatched_salt(kk, F.col("_src"), ["tgt", "src"]))
+    w = Window.partitionBy(*kk, "_salt")
+    both = both.withColumns({
+        "_src_n": F.sum(F.col("_src").cast("int")).over(w),
+        "_tgt_n": F.sum((~F.col("_src")).cast("int")).over(w),
+        "_match": F.max_by(F.col("src"), F.col("_src").cast("int")).over(w),
+    })
     fields = target.schema.fields
-
-    updated = tgt.join(src, cond, "inner").select(*[
-        F.when(F.col("src._src_n") > 1, F.raise_error(F.lit(AMBIGUOUS_MATCH)))
+    kept = both.where(~F.col("_src") & (F.col("_src_n") == 0)).select(
+        *[F.col(f"tgt.{f.name}").alias(f.name) for f in fields])
+    updated = both.where(~F.col("_src") & (F.col("_src_n") > 0)).withColumn("src", F.col("_match")).select(*[
+        F.when(F.col("_src_n") > 1, F.raise_error(F.lit(AMBIGUOUS_MATCH)))
         .otherwise(update_set.get(f.name, F.col(f"tgt.{f.name}")))
         .cast(f.dataType).alias(f.name)
         for f in fields
     ])
-    kept = target.join(source.select(*keys), keys, "left_anti")
-    inserted = src.join(tgt, cond, "left_anti").select(*[
+    inserted = both.where(F.col("_src") & (F.col("_tgt_n") == 0)).select(*[
         insert_values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in fields
     ])
     return kept.unionByName(updated).unionByName(inserted)
