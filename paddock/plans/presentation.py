@@ -199,7 +199,7 @@ def refresh_standings(presentation: Layer, file_date: str) -> None:
                       ("constructor_standings", constructor_standings)):
         fresh = fn(touched)
         presentation.merge(fresh, table, "race_year", lambda current, batch: batch, tag=file_date,
-                           may_empty=False)
+                           may_empty=False, reads_stored=False)
 
 
 def refresh_calculated_results(processed: Layer, presentation: Layer, file_date: str,

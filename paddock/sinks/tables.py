@@ -91,6 +91,15 @@ class Layer:
         self.clustering[table] = column
 
     def _clustered(self, df: DataFrame, table: str, partition_by: str | None) -> DataFrame:
+        """Shape rows for a write: few files per partition, sorted for pruning.
+
+        A partitioned write is first rebalanced on the partition column
+        (adaptive execution groups each value's rows into tasks of the
+        advisory size and splits a value too big for one task), so a table
+        gets a few files per partition instead of one per task and value.
+        """
+        if partition_by:
+            df = df.hint("rebalance", partition_by)
         col = self.clustering.get(table)
         if col is None:
             return df
@@ -168,19 +177,29 @@ class Layer:
 
     def merge(self, batch: DataFrame, table: str, partition_by: str,
               combine: Callable[[DataFrame, DataFrame], DataFrame], tag: str | None = None,
-              may_empty: bool = True) -> None:
+              may_empty: bool = True, reads_stored: bool = True) -> None:
         """Rewrite the partitions ``batch`` touches with ``combine(stored, batch)``.
 
         ``stored`` holds only the stored rows of those partitions. Touched
         partitions that the combination leaves empty are dropped; a caller
         whose combination never empties a partition (an upsert) passes
-        ``may_empty=False`` to skip that check. The first write creates the
-        table from ``combine(None, batch)``.
+        ``may_empty=False`` to skip that check. A combination that ignores the
+        stored rows (``reads_stored=False``) is written directly, without
+        staging. The first write creates the table from ``combine(None, batch)``.
         """
         if not self.exists(table):
             self.overwrite(combine(None, batch), table, partition_by)
             return
         touched = batch.select(partition_by).distinct()
+        if not reads_stored:
+            # Nothing is read from the table, so the rows can go straight in;
+            # running the load again recomputes the same rows.
+            fresh = combine(None, batch)
+            self.overwrite_partitions(fresh, table, partition_by)
+            if may_empty:
+                self.drop_partitions(table, partition_by, touched.join(
+                    fresh.select(partition_by).distinct(), partition_by, "left_anti"))
+            return
         staging = self._staging_name(table, tag)
         if tag is not None and self.exists(staging):
             staged = self.table(staging)
