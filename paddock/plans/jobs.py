@@ -27,11 +27,16 @@ def _store(spark: SparkSession, label: str) -> tuple[Layer, Layer]:
     return P.new_store(spark, new_run_dir(spark, label))
 
 
+CHECKED_FEEDS = ("results", "qualifying")
+
+
 def _load_feed_all(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     processed, _ = _store(spark, f"ingest-{feed}")
     landing = TableLanding(spark, tables_dir)
     for d in DELIVERY_DATES:
         P.load_feed(processed, landing, feed, d, DEFAULT_SOURCE)
+        if feed in CHECKED_FEEDS:
+            P.record_post_load_check(processed, feed, d)
     processed.drop_staging()
     return P.stored(processed, feed)
 
@@ -106,6 +111,7 @@ def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     for d in DELIVERY_DATES:
         P.ingest_delivery(processed, landing, d, feeds=DIM_AND_RESULTS)
         PR.refresh_race_results(processed, presentation, d)
+        P.record_post_load_check(presentation, "race_results", d)
     presentation.drop_staging()
     return presentation.table("race_results").select(*PR.RACE_RESULTS_COLUMNS)
 

@@ -159,6 +159,23 @@ def rows_per_race(results: DataFrame) -> DataFrame:
     )
 
 
+POST_LOAD_CHECKS = "post_load_checks"
+
+
+def record_post_load_check(layer: Layer, table: str, file_date: str) -> DataFrame:
+    """Store the post-load check of ``table``: its rows per race after a load.
+
+    The counts are appended to a small table in the same layer (one row per
+    race, tagged with the table and delivery) instead of passing through the
+    driver; the check for this load is returned.
+    """
+    check = rows_per_race(layer.table(table)).select(
+        F.lit(table).alias("table_name"), F.lit(file_date).alias("file_date"), "race_id", "row_count")
+    layer.append(check, POST_LOAD_CHECKS)
+    return layer.table(POST_LOAD_CHECKS).where(
+        (F.col("table_name") == table) & (F.col("file_date") == file_date)).orderBy(F.desc_nulls_last("race_id"))
+
+
 def load_feed(processed: Layer, landing: Landing, feed: str, file_date: str,
               data_source: str = DEFAULT_SOURCE, loaded_at: Column | None = None) -> DataFrame:
     """Load one delivery of one feed into the processed layer.

@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.plans import presentation as PR
 from paddock.plans import processed as P
@@ -114,3 +115,13 @@ def test_full_reload_rebuilds_the_same_tables(spark, small):
     again = dict(P.load_all_deliveries(processed, landing, full_reload=True).collect())
     assert first == again
     assert same_rows(P.stored(processed, "qualifying"), P.processed_state(landing, "qualifying"))
+
+
+def test_post_load_check_counts_the_loaded_table(spark, small):
+    landing = TableLanding(spark, small)
+    processed, _ = P.new_store(spark, new_run_dir(spark, "test-check"))
+    P.load_feed(processed, landing, "qualifying", DELIVERY_DATES[0])
+    check = P.record_post_load_check(processed, "qualifying", DELIVERY_DATES[0])
+    want = P.stored(processed, "qualifying").groupBy("race_id").count()
+    got = check.select("race_id", F.col("row_count").alias("count"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
