@@ -125,3 +125,57 @@ def test_post_load_check_counts_the_loaded_table(spark, small):
     want = P.stored(processed, "qualifying").groupBy("race_id").count()
     got = check.select("race_id", F.col("row_count").alias("count"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_as_of_version_equals_state_after_each_load(spark, small):
+    from paddock.operators import history as H
+    from paddock.plans.jobs import HISTORY_COLUMNS, load_results_with_history
+
+    landing = TableLanding(spark, small)
+    processed, _ = P.new_store(spark, new_run_dir(spark, "test-history"))
+    load_results_with_history(processed, landing)
+    changes = processed.table("results_changes")
+    keys = P.FEEDS["results"].keys
+    assert H.as_of_version(changes, keys, 0).count() == 0
+    for n in (1, 2, 3):
+        got = H.as_of_version(changes, keys, n).select(*HISTORY_COLUMNS)
+        want = P.processed_state(landing, "results", upto=n).select(*HISTORY_COLUMNS)
+        assert same_rows(got, want), n
+    assert same_rows(H.as_of_version(changes, keys, 9).select(*HISTORY_COLUMNS),
+                     P.processed_state(landing, "results").select(*HISTORY_COLUMNS))
+
+
+def partition_files(layer, table):
+    import glob
+    import os
+
+    root = layer.path(table).replace("file:", "")
+    return {os.path.basename(d): sorted(os.listdir(d)) for d in glob.glob(f"{root}/race_range=*")}
+
+
+def test_untouched_partitions_keep_their_files(spark, data_root):
+    # The largest tables span several race ranges, so some stay untouched.
+    landing = TableLanding(spark, f"{data_root}/sf0.1")
+    processed, _ = P.new_store(spark, new_run_dir(spark, "test-files"))
+    P.load_feed(processed, landing, "results", DELIVERY_DATES[0])
+    before = partition_files(processed, "results")
+    batch = P.delivery_batch(landing, "results", DELIVERY_DATES[1])
+    touched = {f"race_range={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}"
+               for r in batch.select("race_range").distinct().collect()}
+    P.load_feed(processed, landing, "results", DELIVERY_DATES[1])
+    after = partition_files(processed, "results")
+    assert set(before) - touched
+    for part, files in before.items():
+        if part not in touched:
+            assert after[part] == files, part
+
+
+def test_replaying_a_delivery_changes_only_load_times(spark, small):
+    landing = TableLanding(spark, small)
+    processed, _ = P.new_store(spark, new_run_dir(spark, "test-replay-same"))
+    P.load_feed(processed, landing, "results", DELIVERY_DATES[0])
+    first = P.stored(processed, "results").where(F.col("result_id").isNotNull() & F.col("race_id").isNotNull())
+    first = spark.createDataFrame(first.drop("ingestion_date").collect(), first.drop("ingestion_date").schema)
+    P.load_feed(processed, landing, "results", DELIVERY_DATES[0])
+    again = P.stored(processed, "results").where(F.col("result_id").isNotNull() & F.col("race_id").isNotNull())
+    assert same_rows(again, first)
