@@ -154,19 +154,18 @@ def partition_files(layer, table):
 
 
 def test_untouched_partitions_keep_their_files(spark, data_root):
-    # The largest tables span several race ranges, so some stay untouched.
+    # The largest tables span several race ranges; the batch is cut to one.
     landing = TableLanding(spark, f"{data_root}/sf0.1")
     processed, _ = P.new_store(spark, new_run_dir(spark, "test-files"))
     P.load_feed(processed, landing, "results", DELIVERY_DATES[0])
     before = partition_files(processed, "results")
-    batch = P.delivery_batch(landing, "results", DELIVERY_DATES[1])
-    touched = {f"race_range={'__HIVE_DEFAULT_PARTITION__' if r[0] is None else r[0]}"
-               for r in batch.select("race_range").distinct().collect()}
-    P.load_feed(processed, landing, "results", DELIVERY_DATES[1])
+    batch = P.delivery_batch(landing, "results", DELIVERY_DATES[1]).where(F.col("race_range") == 1)
+    processed.upsert(batch, "results", P.FEEDS["results"].keys, "race_range")
     after = partition_files(processed, "results")
-    assert set(before) - touched
+    assert len(before) > 2 and after.keys() == before.keys()
+    assert after["race_range=1"] != before["race_range=1"]
     for part, files in before.items():
-        if part not in touched:
+        if part != "race_range=1":
             assert after[part] == files, part
 
 
