@@ -172,9 +172,6 @@ def race_results_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return presentation.table("race_results").select(*PR.RACE_RESULTS_COLUMNS)
 
 
-QUARANTINE_CHECKS = ("null_key", "unknown_race", "unknown_driver", "unknown_constructor")
-
-
 def quarantine(batch: DataFrame, races: DataFrame, drivers: DataFrame,
                constructors: DataFrame) -> DataFrame:
     """Tag each raw results row with the first failed check, or NULL if it passes."""

@@ -19,7 +19,6 @@ execution broadcasts them only when their measured size is small).
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -266,7 +265,3 @@ def run_deliveries(processed: Layer, presentation: Layer, landing: Landing,
         presentation_refresh(processed, presentation, d)
     processed.drop_staging()
     presentation.drop_staging()
-
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

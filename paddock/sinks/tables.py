@@ -23,7 +23,6 @@ import uuid
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +74,6 @@ class Layer:
     def path(self, table: str) -> str:
         return f"{self.location}/{table}"
 
-    def partition_column(self, table: str) -> str | None:
-        cols = [c.name for c in self.spark.catalog.listColumns(table, self.database) if c.isPartition]
-        return cols[0] if cols else None
-
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
@@ -147,17 +142,6 @@ class Layer:
         specs = ", ".join(f"PARTITION (`{column}` = {sql_literal(v)})" for v in vals)
         self.spark.sql(f"ALTER TABLE {self.name(table)} DROP IF EXISTS {specs}")
 
-    def rewrite_partitions(self, df: DataFrame, table: str, column: str, touched: DataFrame) -> None:
-        """Store ``df`` as the new content of the ``touched`` partitions.
-
-        Partitions of ``touched`` that ``df`` leaves empty are dropped, since
-        a dynamic overwrite only replaces partitions it writes rows to.
-        """
-        staged = self._stage(df, table)
-        self.overwrite_partitions(staged, table, column)
-        emptied = touched.select(column).distinct().join(staged.select(column).distinct(), column, "left_anti")
-        self.drop_partitions(table, column, emptied)
-
     def upsert(self, batch: DataFrame, table: str, keys: Iterable[str], partition_by: str,
                tag: str | None = None) -> None:
         """Keyed merge of ``batch`` into the table, touching only its partitions.
@@ -232,13 +216,3 @@ class Layer:
         for t in self.spark.catalog.listTables(self.database):
             if t.name.startswith("_staging_"):
                 self.drop(t.name)
-
-    def row_count(self, table: str) -> int:
-        return self.table(table).count()
-
-
-def table_or_none(layer: Layer, table: str) -> DataFrame | None:
-    try:
-        return layer.table(table) if layer.exists(table) else None
-    except AnalysisException:
-        return None

@@ -31,10 +31,6 @@ DELIVERY_DATES = ("2021-03-21", "2021-03-28", "2021-04-18")
 # Source label the loading jobs stamp on every row when the caller names none.
 DEFAULT_SOURCE = "Ergast API"
 
-# Text the feeds use for a missing value in string fields.
-MISSING_TEXT = "\\N"
-
-
 def _s(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
