@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.scalars import date_text, full_name, name_part
@@ -166,3 +166,20 @@ def driver_name_changes(spark: SparkSession, tables_dir: str,
     pairs = named.join(old, ["driver_id", "_n"])
     return pairs.where(~F.col("old_name").eqNullSafe(F.col("_name"))).select(
         "driver_id", "file_date", "old_name", F.col("_name").alias("new_name"))
+
+
+def season_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since the season's previous race date, for each race on the calendar.
+
+    Races sharing a date share the gap. The ordering runs over the distinct
+    race dates of each season (at most one per day), not over every race,
+    and is joined back to the races.
+    """
+    races = Inputs(spark, tables_dir).raw("races").where(F.col("file_date") == DELIVERY_DATES[-1]).select(
+        F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), "round",
+        F.col("date").alias("race_date"))
+    dates = races.where(F.col("race_date").isNotNull()).select("race_year", "race_date").distinct()
+    prev = Window.partitionBy("race_year").orderBy("race_date")
+    gaps = dates.withColumn("days_since_previous", F.datediff("race_date", F.lag("race_date").over(prev)))
+    return races.join(gaps, ["race_year", "race_date"], "left").select(
+        "race_id", "race_year", "round", "race_date", "days_since_previous")

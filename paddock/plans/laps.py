@@ -169,3 +169,16 @@ def qualifying_to_finish(spark: SparkSession, tables_dir: str) -> DataFrame:
         "race_id", "driver_id", "grid", F.col("position").alias("finish_position"), "position_text")
     return q.join(res, ["race_id", "driver_id"]).select(
         "race_id", "driver_id", "qualifying_position", "grid", "finish_position", "position_text")
+
+
+def qualifying_gap_to_pole(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each qualifying entry's best session lap and its gap to the race's fastest.
+
+    The fastest lap per race is aggregated first and joined back, so only one
+    row per race meets the entries.
+    """
+    best = qualifying_best_lap(spark, tables_dir).select("qualify_id", "race_id", "driver_id", "best_ms")
+    pole = best.groupBy("race_id").agg(F.min("best_ms").alias("pole_ms"))
+    return best.join(pole, "race_id", "left").select(
+        "race_id", "driver_id", "qualify_id", "best_ms", "pole_ms",
+        (F.col("best_ms") - F.col("pole_ms")).alias("gap_ms"))
