@@ -182,3 +182,28 @@ def qualifying_gap_to_pole(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.join(pole, "race_id", "left").select(
         "race_id", "driver_id", "qualify_id", "best_ms", "pole_ms",
         (F.col("best_ms") - F.col("pole_ms")).alias("gap_ms"))
+
+
+def pit_strategy_by_stint(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stints of each car: the laps run between consecutive pit stops.
+
+    A car's stint ends at each lap it pitted on and at its last recorded
+    lap; stops after the last recorded lap are ignored. Ordering happens per
+    car only (a few dozen boundaries), after the laps are reduced to one
+    last lap per car.
+    """
+    inp = Inputs(spark, tables_dir)
+    last = distinct_laps(inp.raw("lap_times")).groupBy("race_id", "driver_id").agg(
+        F.max("lap").alias("_last"))
+    stops = distinct_pit_stops(inp.raw("pit_stops")).select("race_id", "driver_id", F.col("lap").alias("end_lap"))
+    ends = stops.join(last, ["race_id", "driver_id"]).where(F.col("end_lap") <= F.col("_last")).select(
+        "race_id", "driver_id", "end_lap").unionByName(
+        last.select("race_id", "driver_id", F.col("_last").alias("end_lap"))).distinct()
+    car = Window.partitionBy("race_id", "driver_id").orderBy("end_lap")
+    stints = ends.withColumns({
+        "stint": F.row_number().over(car),
+        "first_lap": F.coalesce(F.lag("end_lap").over(car) + 1, F.lit(1)),
+    })
+    return stints.select(
+        "race_id", "driver_id", F.col("stint").cast("int"), F.col("first_lap").cast("int"),
+        F.col("end_lap").alias("last_lap"), (F.col("end_lap") - F.col("first_lap") + 1).cast("int").alias("laps"))

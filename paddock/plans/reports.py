@@ -251,3 +251,12 @@ def circuit_winners(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("race_id").alias("races_held"),
         F.count_distinct(F.when(F.col("position") == 1, F.col("driver_id"))).alias("distinct_winners"),
     )
+
+
+def team_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and team: starts, unclassified starts and their share."""
+    rr = Inputs(spark, tables_dir).race_results
+    return rr.groupBy("race_year", "team").agg(
+        F.count(F.lit(1)).alias("starts"),
+        F.count_if(F.col("position").isNull()).alias("unclassified"),
+    ).withColumn("unclassified_share", F.col("unclassified") / F.col("starts"))
