@@ -52,10 +52,12 @@ def ingest_races(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_constructors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each constructors delivery; the short reference is kept as the team name."""
     return _load_feed_all(spark, tables_dir, "constructors")
 
 
 def ingest_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each drivers delivery, the nested name collapsed to one full name."""
     return _load_feed_all(spark, tables_dir, "drivers")
 
 
@@ -65,14 +67,17 @@ def ingest_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_pit_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the three pit-stop deliveries on race, driver and stop."""
     return _load_feed_all(spark, tables_dir, "pit_stops")
 
 
 def ingest_lap_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the three lap-time deliveries on race, driver and lap."""
     return _load_feed_all(spark, tables_dir, "lap_times")
 
 
 def ingest_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the three qualifying deliveries on qualify and race id."""
     return _load_feed_all(spark, tables_dir, "qualifying")
 
 
