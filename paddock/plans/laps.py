@@ -207,3 +207,30 @@ def pit_strategy_by_stint(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stints.select(
         "race_id", "driver_id", F.col("stint").cast("int"), F.col("first_lap").cast("int"),
         F.col("end_lap").alias("last_lap"), (F.col("end_lap") - F.col("first_lap") + 1).cast("int").alias("laps"))
+
+
+# Stops longer than this are red-flag stoppages, not pit work.
+PIT_WORK_LIMIT_MS = 60000
+
+
+def fastest_pit_crews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median stationary time of each team's pit stops per season.
+
+    Each stop is attributed to a team through the car's result (lowest
+    result id); red-flag stops of a minute or more are left out. The median
+    is a mergeable sketch (``percentile_approx``), so each task pre-aggregates
+    its share of a team's stops before the shuffle.
+    """
+    inp = Inputs(spark, tables_dir)
+    stops = distinct_pit_stops(inp.raw("pit_stops")).where(
+        F.col("milliseconds") < PIT_WORK_LIMIT_MS).select("race_id", "driver_id", "milliseconds")
+    car_team = dedupe_results(
+        inp.processed("results").where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
+    ).select("race_id", "driver_id", "constructor_id")
+    races = inp.snapshot("races").select("race_id", "race_year")
+    teams = F.broadcast(inp.snapshot("constructors").select("constructor_id", "team"))
+    rows = stops.join(car_team, ["race_id", "driver_id"]).join(races, "race_id").join(teams, "constructor_id")
+    return rows.groupBy("race_year", "team").agg(
+        F.count(F.lit(1)).alias("stops"),
+        F.percentile_approx("milliseconds", 0.5, 10000).alias("median_stop_ms"),
+    )

@@ -47,3 +47,29 @@ def test_any_n_races_returns_n_distinct_stored_rows(spark, data_root):
     assert got.exceptAll(races).count() == 0
     assert calendar.any_n_races(spark, tables, 0).count() == 0
     assert calendar.any_n_races(spark, tables, 10 ** 6).count() == races.count()
+
+
+def test_pit_crew_median_rank_error_within_one_percent(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    got = laps.fastest_pit_crews(spark, tables)
+    inp = Inputs(spark, tables)
+    from paddock.plans.processed import dedupe_results
+    stops = laps.distinct_pit_stops(inp.raw("pit_stops")).where(F.col("milliseconds") < 60000)
+    car_team = dedupe_results(inp.processed("results").where(
+        F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())).select("race_id", "driver_id", "constructor_id")
+    rows = (stops.join(car_team, ["race_id", "driver_id"])
+            .join(inp.snapshot("races").select("race_id", "race_year"), "race_id")
+            .join(inp.snapshot("constructors").select("constructor_id", "team"), "constructor_id"))
+    w = Window.partitionBy("race_year", "team")
+    ranked = rows.select("race_year", "team", "milliseconds").withColumns({
+        "_lo": F.rank().over(w.orderBy("milliseconds")) - 1, "_n": F.count(F.lit(1)).over(w)})
+    spans = ranked.groupBy("race_year", "team", "milliseconds").agg(
+        F.min("_lo").alias("lo"), (F.min("_lo") + F.count(F.lit(1)) - 1).alias("hi"), F.max("_n").alias("n"))
+    check = got.join(spans, (got["race_year"] == spans["race_year"]) & (got["team"] == spans["team"])
+                     & (got["median_stop_ms"] == spans["milliseconds"]), "left")
+    assert check.count() == got.count() > 0
+    assert check.where(F.col("n").isNull()).count() == 0
+    assert check.where(got["stops"] != F.col("n")).count() == 0
+    bad = check.where(F.greatest(F.col("lo") - 0.5 * F.col("n"), 0.5 * F.col("n") - F.col("hi"))
+                      > F.greatest(F.lit(1.0), 0.01 * F.col("n")))
+    assert bad.count() == 0
