@@ -234,3 +234,16 @@ def fastest_pit_crews(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("stops"),
         F.percentile_approx("milliseconds", 0.5, 10000).alias("median_stop_ms"),
     )
+
+
+def overtakes_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per race: lap-to-lap place gains over all cars, and cars with lap data.
+
+    Built on the per-car counts of ``lap_position_changes``, so the laps are
+    reduced per car before the per-race sum.
+    """
+    per_car = lap_position_changes(spark, tables_dir)
+    return per_car.groupBy("race_id").agg(
+        F.sum("laps_gaining").cast("bigint").alias("position_gains"),
+        F.count(F.lit(1)).alias("cars"),
+    )
