@@ -247,3 +247,20 @@ def overtakes_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("laps_gaining").cast("bigint").alias("position_gains"),
         F.count(F.lit(1)).alias("cars"),
     )
+
+
+def circuit_overtaking_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per circuit: races with lap data and the mean place gains per car.
+
+    Per-race gains are summed first, so the circuit join meets one row per
+    race; circuits are a fixed-size dimension and are broadcast.
+    """
+    inp = Inputs(spark, tables_dir)
+    per_race = overtakes_per_race(spark, tables_dir)
+    races = inp.snapshot("races").select("race_id", "circuit_id")
+    circuits = F.broadcast(inp.snapshot("circuits").select("circuit_id", F.col("name").alias("circuit_name")))
+    rows = per_race.join(races, "race_id").join(circuits, "circuit_id")
+    return rows.groupBy("circuit_id", "circuit_name").agg(
+        F.count(F.lit(1)).alias("races"),
+        (F.sum("position_gains") / F.sum("cars")).alias("gains_per_car"),
+    )
