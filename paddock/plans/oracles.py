@@ -20,22 +20,31 @@ def _read(name: str) -> str:
     return resources.files("paddock.plans").joinpath("sql", name).read_text()
 
 
-def oracle_queries(folder: str = "sql") -> dict[str, str]:
-    """Query name to complete DuckDB SQL."""
-    shared = "\n".join(line for line in _read(SHARED).splitlines() if not line.startswith("--"))
+def shared_tables() -> str:
+    """The shared definitions, ready to follow ``WITH``."""
+    return "\n".join(line for line in _read(SHARED).splitlines() if not line.startswith("--"))
+
+
+def queries_in(folder) -> dict[str, str]:
+    """Query name to complete DuckDB SQL for every ``.sql`` file in ``folder``."""
+    shared = shared_tables()
     out = {}
-    for entry in sorted(resources.files("paddock.plans").joinpath(folder).iterdir(), key=lambda p: p.name):
+    for entry in sorted(folder.iterdir(), key=lambda p: p.name):
         if not entry.is_file() or not entry.name.endswith(".sql") or entry.name == SHARED:
             continue
         body = entry.read_text().strip().rstrip(";")
         if body.upper().startswith("WITH "):
-            body = body[5:]
-            out[entry.name[:-4]] = f"WITH {shared},\n{body}"
+            out[entry.name[:-4]] = f"WITH {shared},\n{body[5:]}"
         else:
             out[entry.name[:-4]] = f"WITH {shared}\n{body}"
     return out
 
 
+def oracle_queries(folder: str = "sql") -> dict[str, str]:
+    """Query name to complete DuckDB SQL, for the library's reports."""
+    return queries_in(resources.files("paddock.plans").joinpath(folder))
+
+
 LOAD_TIME_COLUMNS = ("ingestion_date", "created_date", "updated_date")
 
 

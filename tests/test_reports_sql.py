@@ -10,9 +10,6 @@ from paddock.plans.oracles import LOAD_TIME_COLUMNS, load_time_free_queries, ora
 
 FEEDS = ("circuits", "constructors", "races", "drivers", "results", "pit_stops", "lap_times", "qualifying")
 MODULES = (reports, calendar, laps, jobs, sql_access)
-# Queries that need input files built first are checked elsewhere.
-NEEDS_FILES = {"external_csv_table", "external_json_table", "lap_times_stream_summary",
-               "driver_three_day_merge", "load_deliveries_from_files"}
 # Stateful pipelines: checked on the smallest tables only, for time.
 STATEFUL = {"driver_standings", "constructor_standings", "results_as_of_version",
             "results_as_of_timestamp", "results_change_history", "overwrite_result_partitions",
@@ -45,7 +42,7 @@ def duck(tables_dir):
     return con
 
 
-CASES = [(n, d) for n in sorted(oracle_queries()) if n not in NEEDS_FILES
+CASES = [(n, d) for n in sorted(oracle_queries())
          for d in (("sf0.001", "odd") if n not in STATEFUL else ("sf0.001",))]
 
 
@@ -58,7 +55,7 @@ def test_query_matches_reference_sql(spark, data_root, name, folder):
     want_rows = sorted((tuple(norm(x) for x in r) for r in want), key=repr)
     assert got_rows == want_rows
 
-TIMED = sorted(n for n in load_time_free_queries() if n != "results_stream_upsert")
+TIMED = sorted(load_time_free_queries())
 
 
 @pytest.mark.parametrize("name", TIMED)
