@@ -235,9 +235,17 @@ def score(docs: DataFrame, held_out: int = 2, folds: int = 7, states: int = STAT
     texts = learned.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, distinct = total + texts, distinct + bool(texts)
-    frequent = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()]
-    least = frequent[-1][::-1] if frequent else (0, b"")
-    rare = counts.where((F.col("n") < least[0]) | (F.col("n") == least[0]) & (F.col("word") > F.lit(bytearray(least[1]))))
+    # How common words are, in steps of 1/64 of a logarithm: a few thousand steps whatever the corpus.
+    level = F.floor(F.log("n") * 64)
+    steps = dict(counts.groupBy(level.alias("level")).agg(F.count("*")).collect())
+    room, least = FREQUENT, max(steps, default=0) + 1
+    for step in sorted(steps, reverse=True):
+        room -= steps[step]
+        if room < 0:
+            break
+        least = step
+    frequent = [(bytes(r["word"]), r["n"]) for r in counts.where(level >= least).orderBy(F.desc("n"), "word").collect()]
+    rare = counts.where(level < least)
     kind = (F.crc32(F.substring("word", -2, 2)) % CLASSES).cast("int")
     classes = rare.groupBy(kind.alias("kind")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     known = Vocabulary(frequent, {r["kind"]: r["n"] + r["words"] for r in classes})

@@ -23,7 +23,7 @@ from paddock.llm.text import WHITE_CLASS, table
 
 WEIGHTS = (3, 1, 2)
 #: Documents balanced together; a source with more is dealt to several blocks.
-BLOCK = 20_000
+BLOCK = 2_000
 EDGE = 1e-9
 #: Documents kept for the landing besides the two at most that the flight leaves open.
 SPARE = 10
