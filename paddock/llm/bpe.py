@@ -26,7 +26,7 @@ TOKENIZER = "word_bpe_49k.json"
 #: Longest text, in characters, that is encoded in one go.
 PIECE = 32_768
 #: Words a codec remembers before it starts anew.
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 #: Tokens that a window must share with each side before a join counts as exact.
 AGREED = 4
 ID = np.dtype("<u4")
