@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.workspace import shared_root
+
 
 def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
@@ -59,7 +61,9 @@ def _global_ahead(hist: DataFrame, order: Sequence[Column]) -> DataFrame:
     """
     ranged = hist.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
     within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    ranged = ranged.withColumn("_within", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    # Sampled ranges may differ from one evaluation to the next, so both uses read one stored copy.
+    shared_root(hist.sparkSession)
+    ranged = ranged.withColumn("_within", F.coalesce(F.sum("_n").over(within), F.lit(0))).checkpoint()
     totals = ranged.groupBy("_part").agg(F.sum("_n").alias("_total"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from paddock.functions.scalars import date_text, full_name, name_part
 from paddock.operators.ranking import rank_within
 from paddock.plans.inputs import Inputs
-from paddock.sources.feeds import DELIVERY_DATES
 
 PAIR_COLUMNS = ("circuit_id", "circuit_name", "location", "country", "race_id", "race_name", "round")
 
@@ -96,7 +95,7 @@ def driver_name_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def race_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each race's date as dd-MM-yyyy text, and the day after."""
-    races = Inputs(spark, tables_dir).raw("races").where(F.col("file_date") == DELIVERY_DATES[-1])
+    races = Inputs(spark, tables_dir).latest("races")
     return races.select(
         F.col("raceId").alias("race_id"), F.col("date").alias("race_date"),
         date_text("date").alias("date_text"), F.date_add("date", 1).alias("next_day"))
@@ -104,7 +103,7 @@ def race_date_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def races_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Races on the calendar per season, by season."""
-    races = Inputs(spark, tables_dir).raw("races").where(F.col("file_date") == DELIVERY_DATES[-1])
+    races = Inputs(spark, tables_dir).latest("races")
     return races.groupBy(F.col("year").alias("race_year")).agg(
         F.count(F.lit(1)).alias("race_count")).orderBy(F.asc_nulls_first("race_year"))
 
@@ -151,14 +150,15 @@ def youngest_by_nationality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def driver_name_changes(spark: SparkSession, tables_dir: str,
-                        dates: Sequence[str] = DELIVERY_DATES) -> DataFrame:
+                        dates: Sequence[str] | None = None) -> DataFrame:
     """Drivers whose full name differs between consecutive deliveries.
 
     Consecutive snapshots are paired by an equi-join on (driver id, load
     number + 1); two NULL names count as equal.
     """
-    raw = Inputs(spark, tables_dir).raw("drivers")
-    order = F.array_position(F.array(*[F.lit(d) for d in dates]), F.col("file_date"))
+    inp = Inputs(spark, tables_dir)
+    raw, dates = inp.raw("drivers"), inp.landing.dates("drivers") if dates is None else dates
+    order = F.array_position(F.array(*[F.lit(d) for d in dates]).cast("array<string>"), F.col("file_date"))
     named = raw.where(order > 0).select(
         F.col("driverId").alias("driver_id"), "file_date", order.alias("_n"),
         full_name(F.col("name.forename"), F.col("name.surname")).alias("_name"))
@@ -175,7 +175,7 @@ def season_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     race dates of each season (at most one per day), not over every race,
     and is joined back to the races.
     """
-    races = Inputs(spark, tables_dir).raw("races").where(F.col("file_date") == DELIVERY_DATES[-1]).select(
+    races = Inputs(spark, tables_dir).latest("races").select(
         F.col("raceId").alias("race_id"), F.col("year").alias("race_year"), "round",
         F.col("date").alias("race_date"))
     dates = races.where(F.col("race_date").isNotNull()).select("race_year", "race_date").distinct()

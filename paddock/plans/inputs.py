@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paddock.plans import presentation as PR
 from paddock.plans import processed as P
-from paddock.sources.feeds import DELIVERY_DATES, TableLanding
+from paddock.sources.feeds import TableLanding
 
 
 class Inputs:
@@ -29,8 +29,12 @@ class Inputs:
         """Every delivered row of a feed, camelCase, with ``file_date``."""
         return self.landing.all_deliveries(feed)
 
-    def snapshot(self, feed: str, file_date: str = DELIVERY_DATES[-1]) -> DataFrame:
-        """A processed dimension as delivery ``file_date`` left it."""
+    def latest(self, feed: str) -> DataFrame:
+        """The rows of a feed's latest delivery, camelCase."""
+        return self.landing.delivery(feed, max(self.landing.dates(feed), default=""))
+
+    def snapshot(self, feed: str, file_date: str | None = None) -> DataFrame:
+        """A processed dimension as delivery ``file_date``, by default the latest, left it."""
         return P.processed_snapshot(self.landing, feed, file_date)
 
     def processed(self, feed: str, upto: int | None = None) -> DataFrame:

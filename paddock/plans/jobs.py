@@ -33,7 +33,7 @@ CHECKED_FEEDS = ("results", "qualifying")
 def _load_feed_all(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
     processed, _ = _store(spark, f"ingest-{feed}")
     landing = TableLanding(spark, tables_dir)
-    for d in DELIVERY_DATES:
+    for d in landing.dates(feed):
         P.load_feed(processed, landing, feed, d, DEFAULT_SOURCE)
         if feed in CHECKED_FEEDS:
             P.record_post_load_check(processed, feed, d)
@@ -102,7 +102,7 @@ DIM_AND_RESULTS = ("circuits", "races", "constructors", "drivers", "results")
 
 
 def _presentation_run(spark: SparkSession, tables_dir: str, label: str,
-                      dates: Sequence[str] = DELIVERY_DATES) -> tuple[Layer, Layer]:
+                      dates: Sequence[str] | None = None) -> tuple[Layer, Layer]:
     processed, presentation = _store(spark, label)
     PR.run_deliveries(processed, presentation, TableLanding(spark, tables_dir), dates,
                       feeds=DIM_AND_RESULTS)
@@ -113,7 +113,7 @@ def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """race_results after each delivery's upsert, as stored."""
     processed, presentation = _store(spark, "race-results")
     landing = TableLanding(spark, tables_dir)
-    for d in DELIVERY_DATES:
+    for d in landing.dates():
         P.ingest_delivery(processed, landing, d, feeds=DIM_AND_RESULTS)
         PR.refresh_race_results(processed, presentation, d)
         P.record_post_load_check(presentation, "race_results", d)
@@ -270,13 +270,13 @@ HISTORY_COLUMNS = tuple(c for c in P.PROCESSED_COLUMNS["results"] if c != "inges
 
 def commit_instant(file_date: str) -> dt.datetime:
     """Commit instant of a delivery's load: midnight UTC of its date."""
-    return dt.datetime.fromisoformat(file_date + "T00:00:00")
+    return dt.datetime.fromisoformat(file_date + "T00:00:00+00:00")
 
 
-def load_results_with_history(processed: Layer, landing, dates: Sequence[str] = DELIVERY_DATES) -> None:
+def load_results_with_history(processed: Layer, landing, dates: Sequence[str] | None = None) -> None:
     """Upsert each results delivery and append its changes to ``results_changes``."""
     keys = P.FEEDS["results"].keys
-    for n, d in enumerate(dates, start=1):
+    for n, d in enumerate(landing.dates("results") if dates is None else dates, start=1):
         batch = P.delivery_batch(landing, "results", d)
         current = processed.table("results") if processed.exists("results") else None
         ch = H.classify_changes(current, batch.drop("ingestion_date"), keys, n,
@@ -299,7 +299,7 @@ def results_as_of_version(spark: SparkSession, tables_dir: str, version: int = 2
 
 
 def results_as_of_timestamp(spark: SparkSession, tables_dir: str,
-                            instant: dt.datetime = dt.datetime(2021, 4, 1)) -> DataFrame:
+                            instant: dt.datetime = dt.datetime(2021, 4, 1, tzinfo=dt.UTC)) -> DataFrame:
     """The results table as of the latest load committed at or before ``instant``."""
     changes = _history(spark, tables_dir, "as-of-timestamp")
     return H.as_of_timestamp(changes, P.FEEDS["results"].keys, instant).select(*HISTORY_COLUMNS)
@@ -311,7 +311,7 @@ def results_change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def baseline_history(spark: SparkSession, tables_dir: str,
-                     committed_at: dt.datetime = dt.datetime(2021, 3, 21)) -> DataFrame:
+                     committed_at: dt.datetime = dt.datetime(2021, 3, 21, tzinfo=dt.UTC)) -> DataFrame:
     """Start tracking the results table loaded from the first delivery."""
     processed, _ = _store(spark, "baseline-history")
     landing = TableLanding(spark, tables_dir)

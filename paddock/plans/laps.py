@@ -54,8 +54,9 @@ def fastest_lap_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every lap equal to its race's fastest timed lap, with who and when."""
     laps = distinct_laps(Inputs(spark, tables_dir).raw("lap_times")).where(
         F.col("milliseconds").isNotNull())
-    best = laps.groupBy("race_id").agg(F.min("milliseconds").alias("milliseconds"))
-    return laps.join(best, ["race_id", "milliseconds"]).select(
+    # A race has some hundreds of laps, so one window over each race reads the table once.
+    best = F.min("milliseconds").over(Window.partitionBy("race_id"))
+    return laps.withColumn("_best", best).where(F.col("milliseconds") == F.col("_best")).where("race_id IS NOT NULL").select(
         "race_id", "driver_id", "lap", "milliseconds", "time")
 
 
@@ -209,21 +210,16 @@ def pit_strategy_by_stint(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("end_lap").alias("last_lap"), (F.col("end_lap") - F.col("first_lap") + 1).cast("int").alias("laps"))
 
 
-# Stops longer than this are red-flag stoppages, not pit work.
-PIT_WORK_LIMIT_MS = 60000
-
-
 def fastest_pit_crews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median stationary time of each team's pit stops per season.
 
     Each stop is attributed to a team through the car's result (lowest
-    result id); red-flag stops of a minute or more are left out. The median
+    result id). The rare red-flag stops of many minutes hardly move a median. The median
     is a mergeable sketch (``percentile_approx``), so each task pre-aggregates
     its share of a team's stops before the shuffle.
     """
     inp = Inputs(spark, tables_dir)
-    stops = distinct_pit_stops(inp.raw("pit_stops")).where(
-        F.col("milliseconds") < PIT_WORK_LIMIT_MS).select("race_id", "driver_id", "milliseconds")
+    stops = distinct_pit_stops(inp.raw("pit_stops")).select("race_id", "driver_id", "milliseconds")
     car_team = dedupe_results(
         inp.processed("results").where(F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())
     ).select("race_id", "driver_id", "constructor_id")

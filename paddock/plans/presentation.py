@@ -27,7 +27,7 @@ from paddock.operators.changes import replay_upserts, upsert_columns
 from paddock.operators.ranking import rank_within
 from paddock.plans import processed as P
 from paddock.sinks.tables import Layer
-from paddock.sources.feeds import DEFAULT_SOURCE, DELIVERY_DATES, Landing
+from paddock.sources.feeds import DEFAULT_SOURCE, Landing
 
 RACE_RESULTS_COLUMNS = (
     "race_id", "race_year", "race_name", "race_date", "circuit_location", "driver_name",
@@ -85,13 +85,13 @@ def join_race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
 
 
 def dimension_history(landing: Landing, feed: str, data_source: str = DEFAULT_SOURCE,
-                      dates: Sequence[str] = DELIVERY_DATES) -> DataFrame:
+                      dates: Sequence[str] | None = None) -> DataFrame:
     """Every delivery's processed snapshot of a dimension, with ``file_date``."""
     return P.feed_history(landing, feed, data_source, dates)
 
 
 def race_results_state(landing: Landing, upto: int | None = None,
-                       dates: Sequence[str] = DELIVERY_DATES,
+                       dates: Sequence[str] | None = None,
                        loaded_at: Column | None = None) -> DataFrame:
     """race_results as the per-delivery upserts leave it, computed in one plan.
 
@@ -257,10 +257,10 @@ def presentation_refresh(processed: Layer, presentation: Layer, file_date: str)
 
 
 def run_deliveries(processed: Layer, presentation: Layer, landing: Landing,
-                 dates: Sequence[str] = DELIVERY_DATES, data_source: str = DEFAULT_SOURCE,
+                 dates: Sequence[str] | None = None, data_source: str = DEFAULT_SOURCE,
                  feeds: Sequence[str] = ("circuits", "races", "constructors", "drivers", "results")) -> None:
     """Load each delivery's feeds, then refresh the presentation tables."""
-    for d in dates:
+    for d in landing.dates() if dates is None else dates:
         P.ingest_delivery(processed, landing, d, data_source, feeds=feeds)
         presentation_refresh(processed, presentation, d)
     processed.drop_staging()

@@ -36,7 +36,6 @@ from paddock.operators.shaping import dedupe_by_key, snake_case
 from paddock.sinks.tables import Layer
 from paddock.sources.feeds import (
     DEFAULT_SOURCE,
-    DELIVERY_DATES,
     DIMENSION_FEEDS,
     FACT_FEEDS,
     FEEDS,
@@ -119,22 +118,26 @@ def delivery_batch(landing: Landing, feed: str, file_date: str, data_source: str
 # ---------------------------------------------------------------- one plan
 
 
-def version_of(file_date: Column, dates: Sequence[str] = DELIVERY_DATES) -> Column:
+def version_of(file_date: Column, dates: Sequence[str]) -> Column:
     """Load number (1-based) of a delivery date in ``dates``; NULL if absent."""
-    v = F.array_position(F.array(*[F.lit(d) for d in dates]), file_date)
+    v = F.array_position(F.array(*[F.lit(d) for d in dates]).cast("array<string>"), file_date)
     return F.when(v > 0, v.cast("bigint"))
 
 
 def feed_history(landing: Landing, feed: str, data_source: str = DEFAULT_SOURCE,
-                 dates: Sequence[str] = DELIVERY_DATES, loaded_at: Column | None = None) -> DataFrame:
-    """Every delivery's shaped batch in one scan, tagged with its ``version``."""
+                 dates: Sequence[str] | None = None, loaded_at: Column | None = None) -> DataFrame:
+    """Every delivery's shaped batch in one scan, tagged with its ``version``.
+
+    ``dates`` names the deliveries to take, by default every one the feed had.
+    """
+    dates = landing.dates(feed) if dates is None else dates
     raw = landing.all_deliveries(feed).where(F.col("file_date").isin(list(dates)))
     shaped = shape(feed, raw, data_source, loaded_at).withColumn("version", version_of(F.col("file_date"), dates))
     return dedupe_results(shaped, ["version"]) if feed == "results" else shaped
 
 
 def processed_state(landing: Landing, feed: str, upto: int | None = None,
-                    data_source: str = DEFAULT_SOURCE, dates: Sequence[str] = DELIVERY_DATES,
+                    data_source: str = DEFAULT_SOURCE, dates: Sequence[str] | None = None,
                     loaded_at: Column | None = None) -> DataFrame:
     """A fact table as the loads of the first ``upto`` deliveries leave it."""
     hist = feed_history(landing, feed, data_source, dates, loaded_at)
@@ -143,9 +146,10 @@ def processed_state(landing: Landing, feed: str, upto: int | None = None,
     return replay_upserts(hist, FEEDS[feed].keys).select(*PROCESSED_COLUMNS[feed])
 
 
-def processed_snapshot(landing: Landing, feed: str, file_date: str = DELIVERY_DATES[-1],
+def processed_snapshot(landing: Landing, feed: str, file_date: str | None = None,
                        data_source: str = DEFAULT_SOURCE, loaded_at: Column | None = None) -> DataFrame:
-    """A dimension table as the load of delivery ``file_date`` leaves it."""
+    """A dimension table as the load of delivery ``file_date``, by default the latest, leaves it."""
+    file_date = file_date or max(landing.dates(feed), default="")
     return delivery_batch(landing, feed, file_date, data_source, loaded_at)
 
 
@@ -177,11 +181,13 @@ def record_post_load_check(layer: Layer, table: str, file_date: str) -> DataFram
 
 
 def load_feed(processed: Layer, landing: Landing, feed: str, file_date: str,
-              data_source: str = DEFAULT_SOURCE, loaded_at: Column | None = None) -> DataFrame:
+              data_source: str = DEFAULT_SOURCE, loaded_at: Column | None = None,
+              keep_staging: bool = False) -> DataFrame:
     """Load one delivery of one feed into the processed layer.
 
     Dimensions replace their table; facts are upserted on their merge key,
-    creating the table on the first load. Returns the stored table.
+    creating the table on the first load. Returns the stored table. With
+    ``keep_staging`` the caller drops the staged rows, once it has recorded the load.
     """
     batch = delivery_batch(landing, feed, file_date, data_source, loaded_at)
     spec = FEEDS[feed]
@@ -189,6 +195,8 @@ def load_feed(processed: Layer, landing: Landing, feed: str, file_date: str,
         processed.overwrite(batch, feed, PARTITION_COLUMN.get(feed))
     else:
         processed.upsert(batch, feed, spec.keys, PARTITION_COLUMN[feed], tag=file_date)
+        if not keep_staging:
+            processed.drop_staged(feed, file_date)
     return stored(processed, feed)
 
 
@@ -226,9 +234,10 @@ def ingest_delivery(processed: Layer, landing: Landing, file_date: str,
     for feed in feeds:
         if (file_date, feed) in done:
             continue
-        load_feed(processed, landing, feed, file_date, data_source)
+        load_feed(processed, landing, feed, file_date, data_source, keep_staging=True)
         if on_done is not None:
             on_done(file_date, feed)
+        processed.drop_staged(feed, file_date)
     return row_counts(processed, feeds)
 
 
@@ -249,7 +258,7 @@ def record_load(processed: Layer, file_date: str, feed: str) -> None:
 
 
 def load_all_deliveries(processed: Layer, landing: Landing, data_source: str = DEFAULT_SOURCE,
-                        dates: Sequence[str] = DELIVERY_DATES, full_reload: bool = False) -> DataFrame:
+                        dates: Sequence[str] | None = None, full_reload: bool = False) -> DataFrame:
     """Apply every delivery in date order, each exactly once, then report counts.
 
     Each completed feed load is recorded in the layer's load log; running
@@ -260,7 +269,7 @@ def load_all_deliveries(processed: Layer, landing: Landing, data_source: str = D
     if full_reload:
         rebuild_layer(processed)
     done = completed_loads(processed)
-    for d in sorted(dates):
+    for d in sorted(landing.dates() if dates is None else dates):
         ingest_delivery(processed, landing, d, data_source, done=done,
                         on_done=lambda fd, feed: record_load(processed, fd, feed))
     processed.drop_staging()

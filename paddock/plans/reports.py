@@ -52,7 +52,7 @@ def season_points_total(spark: SparkSession, tables_dir: str, season: int = 2020
 def latest_race_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest date on the calendar and latest date of a race with results."""
     inp = Inputs(spark, tables_dir)
-    races = inp.raw("races").where(F.col("file_date") == "2021-04-18").select(
+    races = inp.latest("races").select(
         F.col("raceId").alias("race_id"), "date")
     with_results = inp.processed("results").select("race_id").distinct().withColumn("_has", F.lit(True))
     return races.join(with_results, "race_id", "left").agg(

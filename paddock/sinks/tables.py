@@ -152,7 +152,7 @@ class Layer:
         a dynamic partition overwrite. A key must not change partition.
 
         With a ``tag`` naming the load, the staged rows are kept until
-        ``drop_staging``: a load stopped after staging publishes the staged
+        ``drop_staged``: a load stopped after staging publishes the staged
         rows when run again instead of merging the batch a second time.
         """
         keys = list(keys)
@@ -171,11 +171,11 @@ class Layer:
         stored rows (``reads_stored=False``) is written directly, without
         staging. The first write creates the table from ``combine(None, batch)``.
         """
-        if not self.exists(table):
+        if not self.exists(table) and tag is None:
             self.overwrite(combine(None, batch), table, partition_by)
             return
         touched = batch.select(partition_by).distinct()
-        if not reads_stored:
+        if not reads_stored and self.exists(table):
             # Nothing is read from the table, so the rows can go straight in;
             # running the load again recomputes the same rows.
             fresh = combine(None, batch)
@@ -187,6 +187,9 @@ class Layer:
         staging = self._staging_name(table, tag)
         if tag is not None and self.exists(staging):
             staged = self.table(staging)
+        elif not self.exists(table):
+            # Staged too: a first load stopped later on must not be merged into itself.
+            staged, may_empty = self._stage(combine(None, batch), table, tag), False
         else:
             stored = self.table(table)
             current = stored.join(touched, stored[partition_by].eqNullSafe(touched[partition_by]), "left_semi")
@@ -211,6 +214,10 @@ class Layer:
         self.overwrite(df, staging)
         return self.table(staging)
 
+    def drop_staged(self, table: str, tag: str) -> None:
+        """Drop the staged rows of one load, which is complete: loading it again merges anew."""
+        self.drop(self._staging_name(table, tag))
+
     def drop_staging(self) -> None:
         """Drop the staging tables this layer wrote."""
         for t in self.spark.catalog.listTables(self.database):

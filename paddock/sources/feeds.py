@@ -160,6 +160,10 @@ class Landing:
         """Every delivered row of a feed with its ``file_date``."""
         raise NotImplementedError
 
+    def dates(self, feed: str = "races") -> tuple[str, ...]:
+        """The dates on which a feed was delivered, in order; by default the full calendar's."""
+        raise NotImplementedError
+
 
 class TableLanding(Landing):
     """One columnar table per feed, ``file_date`` naming each row's delivery."""
@@ -168,6 +172,7 @@ class TableLanding(Landing):
         self.spark = spark
         self.tables_dir = tables_dir.rstrip("/")
         self.suffix = suffix
+        self._dates: dict[str, tuple[str, ...]] = {}
 
     def path(self, feed: str) -> str:
         return f"{self.tables_dir}/{feed}{self.suffix}"
@@ -177,6 +182,12 @@ class TableLanding(Landing):
         schema = T.StructType(spec.schema.fields + [T.StructField("file_date", S, True)])
         return self.spark.read.schema(schema).parquet(self.path(feed))
 
+    def dates(self, feed: str = "races") -> tuple[str, ...]:
+        if feed not in self._dates:
+            found = self.all_deliveries(feed).select("file_date").where("file_date IS NOT NULL").distinct().collect()
+            self._dates[feed] = tuple(sorted(r.file_date for r in found))
+        return self._dates[feed]
+
     def delivery(self, feed: str, file_date: str) -> DataFrame:
         return self.all_deliveries(feed).where(F.col("file_date") == F.lit(file_date)).drop("file_date")
 
@@ -187,7 +198,10 @@ class FolderLanding(Landing):
     def __init__(self, spark: SparkSession, root: str, dates: tuple[str, ...] = DELIVERY_DATES):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.dates = dates
+        self._dates = dates
+
+    def dates(self, feed: str = "races") -> tuple[str, ...]:
+        return self._dates
 
     def feed_path(self, feed: str, file_date: str) -> str:
         spec = FEEDS[feed]
@@ -199,7 +213,7 @@ class FolderLanding(Landing):
 
     def all_deliveries(self, feed: str) -> DataFrame:
         parts = [
-            self.delivery(feed, d).withColumn("file_date", F.lit(d)) for d in self.dates
+            self.delivery(feed, d).withColumn("file_date", F.lit(d)) for d in self._dates
         ]
         out = parts[0]
         for p in parts[1:]:

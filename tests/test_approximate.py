@@ -54,7 +54,7 @@ def test_pit_crew_median_rank_error_within_one_percent(spark, data_root):
     got = laps.fastest_pit_crews(spark, tables)
     inp = Inputs(spark, tables)
     from paddock.plans.processed import dedupe_results
-    stops = laps.distinct_pit_stops(inp.raw("pit_stops")).where(F.col("milliseconds") < 60000)
+    stops = laps.distinct_pit_stops(inp.raw("pit_stops"))
     car_team = dedupe_results(inp.processed("results").where(
         F.col("race_id").isNotNull() & F.col("driver_id").isNotNull())).select("race_id", "driver_id", "constructor_id")
     rows = (stops.join(car_team, ["race_id", "driver_id"])

@@ -75,13 +75,40 @@ def test_restart_applies_each_delivery_once(spark, small):
     assert counts["results"] == P.processed_state(landing, "results").count()
 
 
-def test_replay_is_idempotent_on_the_same_delivery(spark, small):
+def test_loading_a_delivery_again_keeps_what_later_ones_brought(spark, small):
     landing = TableLanding(spark, small)
-    processed, _ = P.new_store(spark, new_run_dir(spark, "test-replay"))
-    P.load_feed(processed, landing, "lap_times", DELIVERY_DATES[0])
-    before = P.stored(processed, "lap_times").count()
-    P.load_feed(processed, landing, "lap_times", DELIVERY_DATES[1])
-    assert P.stored(processed, "lap_times").count() >= before
+    processed, _ = P.new_store(spark, new_run_dir(spark, "test-reload"))
+    for date in DELIVERY_DATES:
+        P.load_feed(processed, landing, "results", date)
+    keys = P.stored(processed, "results").where(F.col("file_date") == DELIVERY_DATES[2]).select("result_id", "race_id").collect()
+    P.load_feed(processed, landing, "results", DELIVERY_DATES[1])
+    after = {(r.result_id, r.race_id) for r in P.stored(processed, "results").collect()}
+    assert keys and {tuple(k) for k in keys} <= after
+
+
+def test_first_load_stopped_before_its_record_can_run_again(spark, small):
+    landing = TableLanding(spark, small)
+    processed, _ = P.new_store(spark, new_run_dir(spark, "test-first-load"))
+    # Stopped after the table was written and before the load was recorded: repeated rows are in it.
+    P.load_feed(processed, landing, "pit_stops", DELIVERY_DATES[0], keep_staging=True)
+    before = P.stored(processed, "pit_stops").count()
+    P.ingest_delivery(processed, landing, DELIVERY_DATES[0], feeds=("pit_stops",))
+    assert P.stored(processed, "pit_stops").count() == before
+
+
+def test_reports_take_in_a_fourth_delivery(spark, small, tmp_path):
+    from paddock.plans import laps, reports
+    for feed in P.ALL_FEEDS:
+        rows = spark.read.parquet(f"{small}/{feed}.parquet")
+        late = rows.where(F.col("file_date") == DELIVERY_DATES[2]).withColumn("file_date", F.lit("2021-05-02"))
+        if feed in ("results", "lap_times"):  # made-up races of a later delivery
+            late = late.where(F.col("raceId").isNotNull()).withColumn("raceId", F.col("raceId") + 10**6)
+        if feed == "results":
+            late = late.withColumn("resultId", F.col("resultId") + 10**6)
+        rows.unionByName(late).write.parquet(f"{tmp_path}/{feed}.parquet")
+    for report in (reports.results_counts, reports.rows_per_race, laps.fastest_lap_per_race):
+        old, new = report(spark, small), report(spark, str(tmp_path))
+        assert new.exceptAll(old).count() > 0, report.__name__
 
 
 def plan_text(df):

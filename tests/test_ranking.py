@@ -27,3 +27,16 @@ def test_running_total_matches_range_window(spark):
     w = Window.partitionBy("y", "n").orderBy("ts", "id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("cum", F.sum(F.coalesce("pts", F.lit(0.0))).over(w))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_global_rank_does_not_depend_on_exchange_reuse(spark):
+    df = spark.range(200_000).select(F.xxhash64("id").alias("v"))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = rank_within(df, [], (("v", F.asc("v")),), "r")
+        ahead = F.lag("v").over(Window.orderBy("r"))
+        out = got.withColumn("_before", ahead).agg(
+            F.countDistinct("r"), F.min("r"), F.max("r"), F.count_if(F.col("_before") > F.col("v"))).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert tuple(out) == (200_000, 1, 200_000, 0)
