@@ -173,7 +173,7 @@ def race_results_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     rebuilt = PR.race_results_rebuild(
         inp.processed("results"), inp.snapshot("races"), inp.snapshot("circuits"),
         inp.snapshot("drivers"), inp.snapshot("constructors"))
-    presentation.overwrite(rebuilt, "race_results", "race_year")
+    presentation.overwrite(rebuilt.withColumn("race_range", P.race_range(F.col("race_id"))), "race_results", "race_range")
     return presentation.table("race_results").select(*PR.RACE_RESULTS_COLUMNS)
 
 
@@ -228,7 +228,7 @@ CHANGE_OUTPUT = ("result_id", "race_id", "driver_id", "position", "points")
 def _stored_results(spark: SparkSession, tables_dir: str, label: str) -> Layer:
     processed, _ = _store(spark, label)
     processed.overwrite(Inputs(spark, tables_dir).processed("results").withColumn(
-        "race_range", F.floor(F.col("race_id") / P.RACE_RANGE_WIDTH).cast("bigint")), "results", "race_range")
+        "race_range", P.race_range(F.col("race_id"))), "results", "race_range")
     return processed
 
 

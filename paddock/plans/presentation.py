@@ -180,13 +180,19 @@ def calculated_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
 
 def refresh_race_results(processed: Layer, presentation: Layer, file_date: str,
                          loaded_at: Column | None = None) -> DataFrame:
-    """Upsert one delivery's joined results into race_results (by race_year)."""
+    """Upsert one delivery's joined results into race_results.
+
+    The table is stored by race range, which follows from the merge key, so a race
+    whose season was corrected replaces its old rows.
+    """
     batch = join_race_results(
         P.stored(processed, "results").where(F.col("file_date") == F.lit(file_date)),
         P.stored(processed, "races"), P.stored(processed, "circuits"),
         P.stored(processed, "drivers"), P.stored(processed, "constructors"), loaded_at,
     )
-    presentation.upsert(batch, "race_results", RACE_RESULTS_KEYS, "race_year", tag=file_date)
+    batch = batch.withColumn("race_range", P.race_range(F.col("race_id")))
+    presentation.upsert(batch, "race_results", RACE_RESULTS_KEYS, "race_range", tag=file_date)
+    presentation.drop_staged("race_results", file_date)
     return presentation.table("race_results").select(*RACE_RESULTS_COLUMNS)
 
 
@@ -220,15 +226,17 @@ def refresh_calculated_results(processed: Layer, presentation: Layer, file_date:
         batch_results.select("race_id", "driver_id", "constructor_id", "position", "points")
         .join(drivers, "driver_id").join(teams, "constructor_id").join(races, "race_id")
         .select("race_year", "team_name", "driver_id", "driver_name", "race_id", "position",
-                "points", (F.lit(11) - F.col("position")).alias("calculated_points"))
+                "points", (F.lit(11) - F.col("position")).alias("calculated_points"),
+                P.race_range(F.col("race_id")).alias("race_range"))
     )
+    stored_columns = (*CALCULATED_COLUMNS, "race_range")
 
     def combine(current: DataFrame | None, b: DataFrame) -> DataFrame:
         top = b.where(F.col("position") <= 10)
         dropped = b.where(~F.coalesce(F.col("position") <= 10, F.lit(False))).select("race_id", "driver_id")
         src = top.withColumns({"created_date": now, "updated_date": F.lit(None).cast("timestamp")})
         if current is None:
-            return src.select(*CALCULATED_COLUMNS)
+            return src.select(*stored_columns)
         merged = upsert_columns(
             current, src, ["race_id", "driver_id"],
             update_set={
@@ -237,11 +245,12 @@ def refresh_calculated_results(processed: Layer, presentation: Layer, file_date:
                 "calculated_points": F.col("src.calculated_points"),
                 "updated_date": now,
             },
-            insert_values={c: F.col(f"src.{c}") for c in CALCULATED_COLUMNS},
+            insert_values={c: F.col(f"src.{c}") for c in stored_columns},
         )
-        return merged.join(dropped, ["race_id", "driver_id"], "left_anti").select(*CALCULATED_COLUMNS)
+        return merged.join(dropped, ["race_id", "driver_id"], "left_anti").select(*stored_columns)
 
-    presentation.merge(batch, "calculated_race_results", "race_year", combine, tag=file_date)
+    presentation.merge(batch, "calculated_race_results", "race_range", combine, tag=file_date)
+    presentation.drop_staged("calculated_race_results", file_date)
 
 
 PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standings",

@@ -42,8 +42,8 @@ from paddock.sources.feeds import (
     Landing,
 )
 
-# Race ids per ``race_range`` partition of the processed fact tables.
-RACE_RANGE_WIDTH = 500
+# Neighbouring race ids that share a ``race_range`` partition, and the number of partitions.
+RACE_RANGE_WIDTH, RACE_RANGES = 500, 1000
 
 LINEAGE = ("data_source", "file_date", "ingestion_date")
 
@@ -68,6 +68,16 @@ PROCESSED_COLUMNS = {
 PARTITION_COLUMN = {"races": "race_year", **{f: "race_range" for f in FACT_FEEDS}}
 
 
+def race_range(race_id: Column) -> Column:
+    """The partition that stores a race's rows.
+
+    Neighbouring ids share one, so a delivery of recent races touches few. Ranges
+    are dealt to a fixed number of partitions in turn; -1 holds rows without an id.
+    """
+    part = F.pmod(F.floor(race_id / RACE_RANGE_WIDTH), F.lit(RACE_RANGES))
+    return F.coalesce(part.cast("bigint"), F.lit(-1).cast("bigint"))
+
+
 def _special(feed: str) -> dict[str, Column]:
     if feed == "races":
         return {"race_timestamp": race_timestamp("date", "time")}
@@ -93,7 +103,7 @@ def shape(feed: str, raw: DataFrame, data_source: str, loaded_at: Column | None
     })
     cols = [exprs[c].alias(c) for c in PROCESSED_COLUMNS[feed]]
     if feed in FACT_FEEDS:
-        cols.append(F.floor(F.col("raceId") / RACE_RANGE_WIDTH).cast("bigint").alias("race_range"))
+        cols.append(race_range(F.col("raceId")).alias("race_range"))
     return raw.select(*cols)
 
 

@@ -149,7 +149,8 @@ class Layer:
         The stored rows of the batch's partitions are selected with a
         semi-join on the partition column (dynamic partition pruning skips
         the rest), merged with ``changes.upsert``, staged, and published with
-        a dynamic partition overwrite. A key must not change partition.
+        a dynamic partition overwrite. The partition must follow from the key
+        and never be NULL.
 
         With a ``tag`` naming the load, the staged rows are kept until
         ``drop_staged``: a load stopped after staging publishes the staged
@@ -164,7 +165,8 @@ class Layer:
               may_empty: bool = True, reads_stored: bool = True) -> None:
         """Rewrite the partitions ``batch`` touches with ``combine(stored, batch)``.
 
-        ``stored`` holds only the stored rows of those partitions. Touched
+        ``stored`` holds only the stored rows of those partitions, none of them
+        the NULL partition. Touched
         partitions that the combination leaves empty are dropped; a caller
         whose combination never empties a partition (an upsert) passes
         ``may_empty=False`` to skip that check. A combination that ignores the
@@ -192,7 +194,7 @@ class Layer:
             staged, may_empty = self._stage(combine(None, batch), table, tag), False
         else:
             stored = self.table(table)
-            current = stored.join(touched, stored[partition_by].eqNullSafe(touched[partition_by]), "left_semi")
+            current = stored.join(touched, partition_by, "left_semi").select(*stored.columns)
             staged = self._stage(combine(current, batch), table, tag)
         self.overwrite_partitions(staged, table, partition_by)
         if may_empty:

@@ -84,7 +84,7 @@ def start_lap_summary(spark: SparkSession, folder: str, presentation: Layer, che
         rows = batch.select(
             "race_id", "driver_id", "laps", "best_lap_ms",
             (F.col("total_ms") / F.col("_timed")).alias("mean_lap_ms"), "total_ms",
-            F.floor(F.col("race_id") / P.RACE_RANGE_WIDTH).cast("bigint").alias("race_range"),
+            P.race_range(F.col("race_id")).alias("race_range"),
         )
         presentation.upsert(rows, "lap_summary", ["race_id", "driver_id"], "race_range",
                             tag=f"batch{batch_id}")

@@ -23,6 +23,14 @@ def same_rows(a, b):
     return a.exceptAll(b.select(*a.columns)).count() == 0 and b.select(*a.columns).exceptAll(a).count() == 0
 
 
+@pytest.fixture(scope="module", autouse=True)
+def several_partitions():
+    """The small tables have few races; narrow ranges spread them over several partitions."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(P, "RACE_RANGE_WIDTH", 7)
+        yield
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, small):
     processed, presentation = P.new_store(spark, new_run_dir(spark, "test-pipeline"))
@@ -180,7 +188,47 @@ def partition_files(layer, table):
     return {os.path.basename(d): sorted(os.listdir(d)) for d in glob.glob(f"{root}/race_range=*")}
 
 
-def test_untouched_partitions_keep_their_files(spark, data_root):
+def test_upsert_reads_only_touched_partitions(loaded):
+    processed, _, landing = loaded
+    stored = processed.table("results")
+    batch = P.delivery_batch(landing, "results", DELIVERY_DATES[1])
+    seen = []
+
+    def look(current, rows):
+        seen.append(plan_text(current))
+        return current
+
+    processed.merge(batch, "results", "race_range", look)
+    assert stored.select("race_range").distinct().count() > 3
+    assert "dynamicpruning" in seen[0]
+
+
+def test_corrected_season_leaves_one_row(spark, small):
+    landing = TableLanding(spark, small)
+    processed, presentation = P.new_store(spark, new_run_dir(spark, "test-season"))
+    P.ingest_delivery(processed, landing, DELIVERY_DATES[0], feeds=("circuits", "races", "constructors", "drivers", "results"))
+    before = PR.refresh_race_results(processed, presentation, DELIVERY_DATES[0]).agg(F.max("race_year")).first()[0]
+    races = P.stored(processed, "races").withColumn("race_year", F.col("race_year") + 1)
+    processed.overwrite(races, "races_corrected", "race_year")
+    processed.overwrite(processed.table("races_corrected"), "races", "race_year")
+    after = PR.refresh_race_results(processed, presentation, DELIVERY_DATES[0])
+    keyed = after.where(F.col("race_id").isNotNull() & F.col("driver_name").isNotNull())
+    assert keyed.agg(F.max("race_year")).first()[0] == before + 1
+    assert keyed.groupBy("race_id", "driver_name").count().where("count > 1").isEmpty()
+
+
+def test_delete_empties_the_partition_without_race_ids(spark):
+    from paddock.plans.jobs import delete_from_table
+    processed, _ = P.new_store(spark, new_run_dir(spark, "test-null-delete"))
+    rows = spark.createDataFrame([(None, 1, "a"), (None, 2, "a"), (3, 1, "a"), (3, 12, "a")],
+                                 "race_id long, position int, file_date string")
+    processed.overwrite(rows.withColumn("race_range", P.race_range(F.col("race_id"))), "results", "race_range")
+    delete_from_table(processed, "results", "race_range", F.col("race_id").isNull() | (F.col("position") > 10))
+    assert [tuple(r)[:2] for r in processed.table("results").collect()] == [(3, 1)]
+
+
+def test_untouched_partitions_keep_their_files(spark, data_root, monkeypatch):
+    monkeypatch.setattr(P, "RACE_RANGE_WIDTH", 500)
     # The largest tables span several race ranges; the batch is cut to one.
     landing = TableLanding(spark, f"{data_root}/sf0.1")
     processed, _ = P.new_store(spark, new_run_dir(spark, "test-files"))
