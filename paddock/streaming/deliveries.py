@@ -7,8 +7,9 @@ micro-batch, so each micro-batch is one delivery.
 * ``start_results_upsert``: each micro-batch is loaded exactly as the batch
   results job loads a delivery (rename, de-duplicate per race and driver,
   upsert on result and race id). ``foreachBatch`` records every applied
-  batch id in the layer's load log, so a batch replayed after a restart is
-  skipped, and the upsert's staged publish covers a stop in mid-write.
+  batch in the layer's stream log under its stream's checkpoint, so a batch
+  replayed after a restart is skipped and another stream's batches are not.
+  The upsert's staged publish covers a stop in mid-write.
 * ``start_lap_summary``: per-car lap statistics kept current with Spark's
   own state: repeated laps are dropped across micro-batches
   (``dropDuplicates`` on the lap key, state kept in the checkpoint) and the
@@ -17,6 +18,9 @@ micro-batch, so each micro-batch is one delivery.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,15 +41,16 @@ def delivery_stream(spark: SparkSession, feed: str, folder: str) -> DataFrame:
 STREAM_LOG = "stream_log"
 
 
-def _applied(layer: Layer) -> set[int]:
-    if not layer.exists(STREAM_LOG):
-        return set()
-    return {r.batch_id for r in layer.table(STREAM_LOG).select("batch_id").collect()}
-
-
-def _record(layer: Layer, batch_id: int) -> None:
-    row = layer.spark.createDataFrame([(batch_id,)], "batch_id bigint")
+def _upsert_once(layer: Layer, stream: str, batch_id: int, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+    """Upsert a micro-batch unless the log holds it; batches count from zero in every ``stream``."""
+    if layer.exists(STREAM_LOG) and not layer.table(STREAM_LOG).where(
+            (F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty():
+        return
+    tag = f"{sha256(stream.encode()).hexdigest()[:16]}_{batch_id}"
+    layer.upsert(rows, table, keys, "race_range", tag=tag)
+    row = layer.spark.createDataFrame([(stream, batch_id)], "stream string, batch_id bigint")
     layer.append(row.withColumn("completed_at", F.current_timestamp()), STREAM_LOG)
+    layer.drop_staged(table, tag)
 
 
 def start_results_upsert(spark: SparkSession, folder: str, processed: Layer, checkpoint: str,
@@ -54,11 +59,8 @@ def start_results_upsert(spark: SparkSession, folder: str, processed: Layer, che
     keys = FEEDS["results"].keys
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _applied(processed):
-            return
         shaped = P.dedupe_results(P.shape("results", batch, data_source), ["file_date"])
-        processed.upsert(shaped, "results", keys, "race_range", tag=f"batch{batch_id}")
-        _record(processed, batch_id)
+        _upsert_once(processed, checkpoint, batch_id, shaped, "results", keys)
 
     return (
         delivery_stream(spark, "results", folder).writeStream
@@ -86,8 +88,7 @@ def start_lap_summary(spark: SparkSession, folder: str, presentation: Layer, che
             (F.col("total_ms") / F.col("_timed")).alias("mean_lap_ms"), "total_ms",
             P.race_range(F.col("race_id")).alias("race_range"),
         )
-        presentation.upsert(rows, "lap_summary", ["race_id", "driver_id"], "race_range",
-                            tag=f"batch{batch_id}")
+        _upsert_once(presentation, checkpoint, batch_id, rows, "lap_summary", ["race_id", "driver_id"])
 
     return (
         summary.writeStream.outputMode("update")

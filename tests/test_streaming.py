@@ -31,6 +31,18 @@ def test_results_stream_restarts_without_double_apply(spark, small):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_second_stream_loads_its_deliveries(spark, small):
+    landing = TableLanding(spark, small)
+    run = new_run_dir(spark, "test-two-streams")
+    layer = Layer(spark, "stream_test_two", f"{run}/processed")
+    for n, d in enumerate(DELIVERY_DATES):
+        drop_delivery(landing.all_deliveries("results"), f"{run}/landing{n}", d)
+        S.start_results_upsert(spark, f"{run}/landing{n}", layer, f"{run}/checkpoint{n}").awaitTermination()
+    got = P.stored(layer, "results").drop("ingestion_date")
+    want = P.processed_state(landing, "results").drop("ingestion_date")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_lap_summary_stream_counts_repeats_once(spark, small):
     landing = TableLanding(spark, small)
     run = new_run_dir(spark, "test-lap-stream")
