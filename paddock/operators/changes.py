@@ -148,7 +148,8 @@ def delete_where(df: DataFrame, predicate: Column) -> DataFrame:
     return df.where(~F.coalesce(predicate, F.lit(False)))
 
 
-def replay_upserts(changes: DataFrame, keys: Iterable[str], version: str = "version") -> DataFrame:
+def replay_upserts(changes: DataFrame, keys: Iterable[str], version: str = "version",
+                   deleted: Column | None = None) -> DataFrame:
     """The table a sequence of ``upsert`` loads leaves, computed in one plan.
 
     ``changes`` holds every load's source rows tagged with its ``version``
@@ -156,12 +157,17 @@ def replay_upserts(changes: DataFrame, keys: Iterable[str], version: str = "vers
     turn to an empty table: per key, the row of the latest load, repeated as
     many times as the first load inserted it; rows with a NULL key from every
     load. A later load carrying two rows for a key that already exists
-    fails, as the sequential merge would. One shuffle on the key.
+    fails, as the sequential merge would. Rows marked ``deleted`` remove their
+    key's rows up to their version. One shuffle on the key.
     """
     keys = list(keys)
     v = F.col(version)
     w = Window.partitionBy(*keys, "_salt")
-    keyed = changes.withColumn("_salt", unmatched_salt(keys, v, changes.columns)).withColumns({
+    salted = changes.withColumn("_salt", unmatched_salt(keys, v, changes.columns))
+    if deleted is not None:
+        gone = F.max(F.when(deleted, v)).over(w)
+        salted = salted.withColumn("_gone", gone).where(F.col("_gone").isNull() | (v > F.col("_gone"))).drop("_gone")
+    keyed = salted.withColumns({
         "_first": F.min(v).over(w),
         "_last": F.max(v).over(w),
     })

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,20 +93,23 @@ def ingest_delivery(spark: SparkSession, tables_dir: str, file_date: str = DELIV
     return out
 
 
-def load_all_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the three deliveries from an empty store; report final counts."""
+def load_all_deliveries(spark: SparkSession, tables_dir: str, full_reload: bool = False) -> DataFrame:
+    """Load every delivery into a new store; report final counts.
+
+    ``full_reload`` drops and recreates the processed layer first.
+    """
     processed, _ = _store(spark, "load-all")
-    return P.load_all_deliveries(processed, TableLanding(spark, tables_dir))
+    return P.load_all_deliveries(processed, TableLanding(spark, tables_dir), full_reload=full_reload)
 
 
 DIM_AND_RESULTS = ("circuits", "races", "constructors", "drivers", "results")
 
 
-def _presentation_run(spark: SparkSession, tables_dir: str, label: str,
-                      dates: Sequence[str] | None = None) -> tuple[Layer, Layer]:
+def _presentation_run(spark: SparkSession, tables_dir: str, label: str, dates: Sequence[str] | None = None,
+                      tables: Sequence[str] = PR.PRESENTATION_TABLES) -> tuple[Layer, Layer]:
     processed, presentation = _store(spark, label)
     PR.run_deliveries(processed, presentation, TableLanding(spark, tables_dir), dates,
-                      feeds=DIM_AND_RESULTS)
+                      feeds=DIM_AND_RESULTS, tables=tables)
     return processed, presentation
 
 
@@ -123,21 +127,24 @@ def race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def driver_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Driver standings refreshed per delivery for the seasons it touched."""
-    _, presentation = _presentation_run(spark, tables_dir, "driver-standings")
+    _, presentation = _presentation_run(spark, tables_dir, "driver-standings",
+                                        tables=("race_results", "driver_standings"))
     return presentation.table("driver_standings").select(
         "race_year", "driver_name", "driver_nationality", "total_points", "wins", "rank")
 
 
 def constructor_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Team standings refreshed per delivery for the seasons it touched."""
-    _, presentation = _presentation_run(spark, tables_dir, "constructor-standings")
+    _, presentation = _presentation_run(spark, tables_dir, "constructor-standings",
+                                        tables=("race_results", "constructor_standings"))
     return presentation.table("constructor_standings").select(
         "race_year", "team", "total_points", "wins", "rank")
 
 
 def calculated_results_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The score table kept current delivery by delivery."""
-    _, presentation = _presentation_run(spark, tables_dir, "calculated-incremental")
+    _, presentation = _presentation_run(spark, tables_dir, "calculated-incremental",
+                                        tables=("calculated_race_results",))
     return presentation.table("calculated_race_results").select(*PR.CALCULATED_COLUMNS)
 
 
@@ -232,16 +239,40 @@ def _stored_results(spark: SparkSession, tables_dir: str, label: str) -> Layer:
     return processed
 
 
-def update_table(layer: Layer, table: str, partition_by: str, predicate, assignments) -> None:
+class Tracked(NamedTuple):
+    """The key of a table whose changes are recorded, and when this change is committed."""
+
+    keys: Sequence[str]
+    committed_at: dt.datetime
+
+
+def _record_change(layer: Layer, table: str, rows: DataFrame, change: str, tracked: Tracked) -> None:
+    """Append ``rows`` to the table's change table as its next version."""
+    if not rows.where(~M.keys_present(tracked.keys)).isEmpty():
+        raise ValueError(f"a row of {table} without a full key can't be named in its history")
+    log = layer.table(f"{table}_changes")
+    last = log.agg(F.max("version")).first()[0]
+    kept = [c for c in log.columns if c not in H.CHANGE_COLUMNS]
+    layer.append(rows.select(*kept, F.lit((last or 0) + 1).cast("bigint").alias("version"), F.lit(change).alias("change"),
+                             F.lit(tracked.committed_at).cast("timestamp").alias("committed_at")), f"{table}_changes")
+
+
+def update_table(layer: Layer, table: str, partition_by: str, predicate, assignments,
+                 tracked: Tracked | None = None) -> None:
     """``UPDATE`` in place: rewrite only the partitions holding matching rows."""
     hits = layer.table(table).where(F.coalesce(predicate, F.lit(False)))
+    if tracked:
+        _record_change(layer, table, M.update_where(hits, predicate, assignments), "update", tracked)
     layer.merge(hits, table, partition_by,
                 lambda current, _: M.update_where(current, predicate, assignments))
 
 
-def delete_from_table(layer: Layer, table: str, partition_by: str, predicate) -> None:
+def delete_from_table(layer: Layer, table: str, partition_by: str, predicate,
+                      tracked: Tracked | None = None) -> None:
     """``DELETE`` in place: rewrite partitions with matches, drop emptied ones."""
     hits = layer.table(table).where(F.coalesce(predicate, F.lit(False)))
+    if tracked:
+        _record_change(layer, table, hits, "delete", tracked)
     layer.merge(hits, table, partition_by, lambda current, _: M.delete_where(current, predicate))
 
 

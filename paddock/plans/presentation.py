@@ -196,13 +196,17 @@ def refresh_race_results(processed: Layer, presentation: Layer, file_date: str,
     return presentation.table("race_results").select(*RACE_RESULTS_COLUMNS)
 
 
-def refresh_standings(presentation: Layer, file_date: str) -> None:
-    """Recompute the seasons ``file_date`` touched and replace them in both standings."""
+STANDINGS = {"driver_standings": driver_standings, "constructor_standings": constructor_standings}
+
+
+def refresh_standings(presentation: Layer, file_date: str, tables: Sequence[str] = tuple(STANDINGS)) -> None:
+    """Recompute the seasons ``file_date`` touched and replace them in the standings named."""
+    if not tables:
+        return
     rr = presentation.table("race_results").select(*RACE_RESULTS_COLUMNS)
     touched = affected_seasons(rr, file_date)
-    for table, fn in (("driver_standings", driver_standings),
-                      ("constructor_standings", constructor_standings)):
-        fresh = fn(touched)
+    for table in tables:
+        fresh = STANDINGS[table](touched)
         presentation.merge(fresh, table, "race_year", lambda current, batch: batch, tag=file_date,
                            may_empty=False, reads_stored=False)
 
@@ -257,20 +261,27 @@ PRESENTATION_TABLES = ("race_results", "driver_standings", "constructor_standing
                        "calculated_race_results")
 
 
-def presentation_refresh(processed: Layer, presentation: Layer, file_date: str) -> DataFrame:
-    """Refresh the four presentation tables for one delivery, in order."""
-    refresh_race_results(processed, presentation, file_date)
-    refresh_standings(presentation, file_date)
-    refresh_calculated_results(processed, presentation, file_date)
-    return P.row_counts(presentation, PRESENTATION_TABLES)
+def presentation_refresh(processed: Layer, presentation: Layer, file_date: str,
+                         tables: Sequence[str] = PRESENTATION_TABLES) -> DataFrame:
+    """Refresh presentation tables for one delivery, in order; by default all four.
+
+    Standings are computed from race_results, so they need it refreshed too.
+    """
+    if "race_results" in tables:
+        refresh_race_results(processed, presentation, file_date)
+    refresh_standings(presentation, file_date, [t for t in tables if t in STANDINGS])
+    if "calculated_race_results" in tables:
+        refresh_calculated_results(processed, presentation, file_date)
+    return P.row_counts(presentation, tables)
 
 
 def run_deliveries(processed: Layer, presentation: Layer, landing: Landing,
                  dates: Sequence[str] | None = None, data_source: str = DEFAULT_SOURCE,
-                 feeds: Sequence[str] = ("circuits", "races", "constructors", "drivers", "results")) -> None:
-    """Load each delivery's feeds, then refresh the presentation tables."""
+                 feeds: Sequence[str] = ("circuits", "races", "constructors", "drivers", "results"),
+                 tables: Sequence[str] = PRESENTATION_TABLES) -> None:
+    """Load each delivery's feeds, then refresh the presentation ``tables``."""
     for d in landing.dates() if dates is None else dates:
         P.ingest_delivery(processed, landing, d, data_source, feeds=feeds)
-        presentation_refresh(processed, presentation, d)
+        presentation_refresh(processed, presentation, d, tables)
     processed.drop_staging()
     presentation.drop_staging()

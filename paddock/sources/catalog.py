@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from paddock.sources.feeds import LAP_TIMES_SCHEMA, QUALIFYING_SCHEMA
+from paddock.sources.feeds import FEEDS
 
 
 def ddl_columns(schema: T.StructType) -> str:
@@ -25,22 +25,29 @@ def ddl_columns(schema: T.StructType) -> str:
 
 def create_raw_table(spark: SparkSession, name: str, schema: T.StructType, fmt: str, path: str,
                      options: Mapping[str, str] | None = None) -> DataFrame:
-    """Declare a table over delivered files (read in place) and return it."""
+    """Declare a table over delivered files (read in place) and return it.
+
+    The name must be free: no existing table is replaced.
+    """
     opts = {"path": path, **(options or {})}
     opt_sql = ", ".join(f"{k} '{v}'" for k, v in opts.items())
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({ddl_columns(schema)}) USING {fmt} OPTIONS ({opt_sql})")
     return spark.table(name)
 
 
-def raw_lap_times_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Raw lap times over a folder of headerless CSV parts, feed column order."""
-    return create_raw_table(spark, name, LAP_TIMES_SCHEMA, "csv", folder, {"header": "false"})
+#: Table format and read options of each way a feed is delivered.
+RAW_FORMATS = {
+    "csv": ("csv", {"header": "true"}),
+    "csv_parts": ("csv", {"header": "false"}),
+    "json": ("json", {}),
+    "json_docs": ("json", {"multiLine": "true"}),
+}
 
 
-def raw_qualifying_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
-    """Raw qualifying over a folder of multi-line JSON documents."""
-    return create_raw_table(spark, name, QUALIFYING_SCHEMA, "json", folder, {"multiLine": "true"})
+def raw_feed_table(spark: SparkSession, name: str, feed: str, path: str) -> DataFrame:
+    """The raw table of one feed over its delivered file or folder, with the declared schema."""
+    fmt, options = RAW_FORMATS[FEEDS[feed].fmt]
+    return create_raw_table(spark, name, FEEDS[feed].schema, fmt, path, options)
 
 
 def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:

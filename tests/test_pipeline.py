@@ -253,3 +253,31 @@ def test_replaying_a_delivery_changes_only_load_times(spark, small):
     P.load_feed(processed, landing, "results", DELIVERY_DATES[0])
     again = P.stored(processed, "results").where(F.col("result_id").isNotNull() & F.col("race_id").isNotNull())
     assert same_rows(again, first)
+
+
+def test_history_covers_updates_and_deletes(spark, small):
+    import datetime as dt
+
+    from paddock.operators import history as H
+    from paddock.plans import jobs
+
+    processed, _ = P.new_store(spark, new_run_dir(spark, "test-row-history"))
+    jobs.load_results_with_history(processed, TableLanding(spark, small))
+    keys = P.FEEDS["results"].keys
+    before = processed.table("results").select(*jobs.HISTORY_COLUMNS).checkpoint()
+    position = F.col("position")
+    at = dt.datetime(2021, 5, 1, tzinfo=dt.UTC)
+    jobs.update_table(processed, "results", "race_range", position <= 3, {"points": F.lit(1)}, jobs.Tracked(keys, at))
+    jobs.delete_from_table(processed, "results", "race_range", position > 10,
+                           jobs.Tracked(keys, at + dt.timedelta(days=1)))
+    changes = processed.table("results_changes")
+
+    def state(version):
+        return H.as_of_version(changes, keys, version).select(*jobs.HISTORY_COLUMNS)
+
+    assert same_rows(state(3), before)
+    assert same_rows(state(5), processed.table("results").select(*jobs.HISTORY_COLUMNS))
+    assert state(4).where((position <= 3) & (F.col("points") != 1)).isEmpty()
+    kinds = {r["version"]: (r["updated"], r["deleted"]) for r in H.change_history(changes).collect()}
+    assert kinds[4] == (before.where(position <= 3).count(), 0)
+    assert kinds[5] == (0, before.where(position > 10).count())

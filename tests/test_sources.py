@@ -74,7 +74,7 @@ def test_raw_table_reads_in_place(spark):
     d = tempfile.mkdtemp(prefix="raw-")
     # Made-up lap rows for a raw table declared over the folder.
     write(d, "laps/a.csv", "7,2,1,3,1:31.000,91000\n7,2,1,3,1:31.000,91000\n")
-    t = C.raw_lap_times_table(spark, "raw_laps_test", os.path.join(d, "laps"))
+    t = C.raw_feed_table(spark, "raw_laps_test", "lap_times", os.path.join(d, "laps"))
     assert t.count() == 2
     write(d, "laps/b.csv", "7,2,2,3,1:30.000,90000\n")
     spark.catalog.refreshTable("raw_laps_test")
