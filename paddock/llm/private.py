@@ -80,10 +80,11 @@ def _valid(kind: Column, match: Column) -> Column:
 
 
 def confident_instances(slots: DataFrame, scratch: Scratch) -> DataFrame:
-    """(pattern, value): assigned values that patterns shared with seeds reveal.
+    """(name, value): the seeds, and assigned values that patterns shared with seeds reveal.
 
     ``slots`` has (name, value). A seed scores 1, a pattern the mean of its distinct
-    values, and any other identifier ``DECAY`` times its best pattern.
+    values, and any other identifier ``DECAY`` times its best pattern. Seeds are known
+    by their form, so they are returned however little their name is trusted.
     """
     seed = F.rlike("value", F.lit(SEED))
     shape = F.when(F.rlike("value", F.lit(IDENTIFIER)), "mixed").when(seed, "known").otherwise("plain")
@@ -94,8 +95,9 @@ def confident_instances(slots: DataFrame, scratch: Scratch) -> DataFrame:
         patterns = scratch.save(links.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("trust")))
         best = F.when(F.max("seed"), 1.0).when(F.max("open"), DECAY * F.max("trust")).otherwise(0.0)
         values = scratch.save(links.join(patterns, "pattern").groupBy("value").agg(best.alias("score")))
-    trusted = patterns.where((F.col("trust") >= CONFIDENT) & F.startswith("pattern", F.lit("name ")))
-    return links.where("seed or open").join(trusted, "pattern").select(F.substring("pattern", 6, 100).alias("name"), "value")
+    names = patterns.where(F.startswith("pattern", F.lit("name ")))
+    reported = F.col("seed") | F.col("open") & (F.col("trust") >= CONFIDENT)
+    return links.join(names, "pattern").where(reported).select(F.substring("pattern", 6, 100).alias("name"), "value")
 
 
 def find_private(docs: DataFrame) -> DataFrame:
