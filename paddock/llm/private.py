@@ -1,11 +1,11 @@
 """Personal data and credentials in texts, found by fixed forms and by learned contexts.
 
 Fixed forms find e-mail addresses, IP addresses, card and phone numbers. They and known
-credential forms seed a bootstrapped extraction: values assigned to a name, as in
-``user = "..."``, are linked to lexical patterns, namely the name before them and the
-shape of the value. Patterns are scored by the instances they share with the seeds, and
-instances by their patterns, in turns. Confident patterns then reveal identifiers that
-no fixed form describes. All steps are DataFrame operations.
+credential forms seed a bootstrapped extraction: values are linked to lexical patterns,
+namely the name they are assigned to, as in ``user = "..."``, and the two words before and
+after them in running text. Patterns are scored by the instances they share with the
+seeds, and instances by their patterns, in turns. Confident patterns then reveal
+identifiers that no fixed form describes. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from paddock.llm.scratch import Scratch
-from paddock.llm.text import bind, table
+from paddock.llm.text import bind, table, words
 
 
 class Form(NamedTuple):
@@ -29,6 +29,8 @@ class Form(NamedTuple):
 
 
 KINDS = ("email", "ip", "card", "phone")
+#: What can be a value, in running text or assigned to a name.
+CORE = r"[A-Za-z0-9_+/](?:[A-Za-z0-9_@.+/-]*[A-Za-z0-9_+/])?={0,2}"
 #: Patterns start only where a match can start, so that long runs are scanned once.
 FORMS = (
     Form("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "[@]"),
@@ -37,25 +39,35 @@ FORMS = (
     Form("card", r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,18}+(?![ -]?[0-9])", "[0-9][ -]?[0-9][ -]?[0-9]"),
     Form("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]"),
     Form("key", r"(?<![A-Za-z0-9])AKIA[0-9A-Z]{16}(?![A-Za-z0-9])", "AKIA"),
-    Form("slot", r"(?<![A-Za-z0-9_.-])[A-Za-z_][A-Za-z0-9_.-]{0,63}+ ?[=:] ?[\"']?[A-Za-z0-9_@.+/-]++", "[=:] ?[\"']?[A-Za-z0-9]"),
+    Form("slot", rf"(?<![A-Za-z0-9_.-])[A-Za-z_][A-Za-z0-9_.-]{{0,63}}+[\"']?[ \t]*+(?:=>|:=|[=:])[ \t]*+[\"']?{CORE}",
+         "[=:]>?[ \t]*+[\"']?[A-Za-z0-9_+/]"),
 )
-#: The value of a slot, at its end.
-VALUE = r"[A-Za-z0-9_@.+/-]++$"
+#: The value of a slot, after its name.
+VALUE = r"^[A-Za-z0-9_.-]+[\"']?[ \t]*(?:=>|:=|[=:])[ \t]*[\"']?(.*)$"
 #: Values of this form are taken for credentials when they are assigned to a name.
-SEED = r"^(?:[0-9a-f]{40}|AKIA[0-9A-Z]{16}|[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++|[0-9]{16,19})$"
+SEED = "^[0-9a-f]{40}$"
 #: Only values that could identify something count as instances to discover.
 IDENTIFIER = r"^(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_+-]{12,}$"
 ROUNDS, DECAY, CONFIDENT = 5, 0.8, 0.6
+#: Words around a value are a pattern if they stand around two distinct seeds at least, and seeds
+#: make up this share of what they stand around; with less, no round can make them confident.
+SHARED, SHARE = 2, 0.2
+#: Characters beside a match in which the words around it are looked for.
+NEAR = 100
 
 
 def _matches(text: Column, form: Form) -> Column:
-    """(kind, place, gap before the match, match) of every match in order."""
+    """(kind, place, gap before the match, match, text before and after it) of every match in order."""
 
     def rows(found: Column) -> Column:
         return bind(F.split(text, form.pattern, -1), lambda gaps: F.transform(found, lambda match, i: F.struct(
-            F.lit(form.kind).alias("kind"), i.alias("place"), F.char_length(F.get(gaps, i)).alias("gap"), match.alias("match"))))
+            F.lit(form.kind).alias("kind"), i.alias("place"), F.char_length(F.get(gaps, i)).alias("gap"), match.alias("match"),
+            around(F.right(F.get(gaps, i), F.lit(NEAR))).alias("before"), around(F.left(F.get(gaps, i + 1), F.lit(NEAR))).alias("after"))))
 
-    none = F.array().cast("array<struct<kind:string,place:int,gap:int,match:string>>")
+    def around(gap: Column) -> Column:
+        return F.lit(None).cast("string") if form.kind == "slot" else gap
+
+    none = F.array().cast("array<struct<kind:string,place:int,gap:int,match:string,before:string,after:string>>")
     return F.when(F.rlike(text, F.lit(form.needs)), bind(F.regexp_extract_all(text, F.lit(form.pattern), F.lit(0)), rows)).otherwise(none)
 
 
@@ -79,25 +91,64 @@ def _valid(kind: Column, match: Column) -> Column:
     )
 
 
-def confident_instances(slots: DataFrame, scratch: Scratch) -> DataFrame:
-    """(name, value): the seeds, and assigned values that patterns shared with seeds reveal.
+def _side(side: str, first: Column, second: Column) -> Column:
+    """A pattern's key: two neighbouring words on one side of a value."""
+    return F.when(first.isNotNull() & second.isNotNull(), F.xxhash64(F.lit(side), F.lower(first), F.lower(second)))
+
+
+def _seeded_words(seeds: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """(key): pairs of words that mostly stand beside identifiers; ``seeds`` has (match, before, after)."""
+    # Quotes, brackets and marks that touch the value are part of no word.
+    left, right = words(F.regexp_replace("before", r"\S++$", "")), words(F.regexp_replace("after", r"^\S++", ""))
+    last = F.size(left) - 1
+    keys = F.array(_side("before", F.get(left, last - 1), F.get(left, last)), _side("after", F.get(right, F.lit(0)), F.get(right, F.lit(1))))
+    shared = scratch.save(
+        seeds.select("match", F.explode(keys).alias("key")).where("key IS NOT NULL")
+        .groupBy("key", "match").agg(F.count("*").alias("n"))
+        .groupBy("key").agg(F.sum("n").alias("seeds"), F.count("*").alias("values")).where(F.col("values") >= SHARED))
+    said = texts.select(words(F.col("text")).alias("w")).select("w", F.posexplode("w").alias("i", "word"))
+    pair = F.explode(F.array(*_keys())).alias("key")
+    total = said.select(pair).join(F.broadcast(shared.select("key")), "key").groupBy("key").agg(F.count("*").alias("total"))
+    return scratch.save(shared.join(total, "key").where(F.col("seeds") >= SHARE * F.col("total")).select("key"))
+
+
+def _keys() -> tuple[Column, Column]:
+    """Keys of the words before and after word ``i`` of ``w``."""
+    def at(step: int) -> Column:
+        return F.get("w", F.col("i") + step)
+
+    return _side("before", at(-2), at(-1)), _side("after", at(1), at(2))
 
-    ``slots`` has (name, value). A seed scores 1, a pattern the mean of its distinct
+
+def _spoken(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """(row, end, value, pattern) of every value beside the words of ``keys``."""
+    said = texts.select("row", "text", words(F.col("text")).alias("w")).select("row", "text", "w", F.posexplode("w").alias("i", "word"))
+    beside = said.select("row", "text", "i", "word", F.explode(F.array(*_keys())).alias("key")).join(F.broadcast(keys), "key")
+    value = F.regexp_extract("word", rf"^[^A-Za-z0-9_+/]*+({CORE})[^A-Za-z0-9_+/=]*+$", 1)
+    lead = F.char_length(F.regexp_extract("word", r"^[^A-Za-z0-9_+/]*+", 0))
+    pieces = F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0))
+    # All that stands before the word, with the white space in front of it.
+    ahead = F.char_length(F.array_join(F.slice(pieces, F.lit(1), F.col("i") + 1), "")) - F.char_length("word")
+    return beside.withColumn("value", value).where("value <> ''").select(
+        "row", (ahead + lead + F.char_length("value")).cast("long").alias("end"), "value",
+        F.concat(F.lit("words "), F.col("key").cast("string")).alias("pattern"))
+
+
+def confident_instances(found: DataFrame, scratch: Scratch) -> DataFrame:
+    """(pattern, value): the seeds, and values that patterns shared with seeds reveal.
+
+    ``found`` has (pattern, value, seed). A seed scores 1, a pattern the mean of its distinct
     values, and any other identifier ``DECAY`` times its best pattern. Seeds are known
-    by their form, so they are returned however little their name is trusted.
+    by their form, so they are returned however little their pattern is trusted.
     """
-    seed = F.rlike("value", F.lit(SEED))
-    shape = F.when(F.rlike("value", F.lit(IDENTIFIER)), "mixed").when(seed, "known").otherwise("plain")
-    known = slots.select("value", F.explode(F.array(F.concat(F.lit("name "), "name"), F.concat(F.lit("shape "), shape))).alias("pattern"))
-    links = scratch.save(known.distinct().withColumn("seed", seed).withColumn("open", F.rlike("value", F.lit(IDENTIFIER))))
-    values = links.select("value", F.col("seed").cast("double").alias("score")).distinct()
+    links = scratch.save(found.groupBy("pattern", "value").agg(F.max("seed").alias("seed")).withColumn("open", F.rlike("value", F.lit(IDENTIFIER))))
+    values = links.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
     for _ in range(ROUNDS):
         patterns = scratch.save(links.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("trust")))
         best = F.when(F.max("seed"), 1.0).when(F.max("open"), DECAY * F.max("trust")).otherwise(0.0)
         values = scratch.save(links.join(patterns, "pattern").groupBy("value").agg(best.alias("score")))
-    names = patterns.where(F.startswith("pattern", F.lit("name ")))
     reported = F.col("seed") | F.col("open") & (F.col("trust") >= CONFIDENT)
-    return links.join(names, "pattern").where(reported).select(F.substring("pattern", 6, 100).alias("name"), "value")
+    return links.join(patterns, "pattern").where(reported).select("pattern", "value")
 
 
 def find_private(docs: DataFrame) -> DataFrame:
@@ -109,33 +160,36 @@ def find_private(docs: DataFrame) -> DataFrame:
     count as empty, and repeated rows are searched each on its own.
     """
     scratch = Scratch(docs.sparkSession, "private")
-    text = F.coalesce("text", F.lit(""))
+    # Stored, so that every later step sees the same row numbers.
+    texts = scratch.save(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.monotonically_increasing_id().alias("row")))
     every = F.concat(*(_matches(F.col("text"), form) for form in FORMS))
-    rows = scratch.save(
-        docs.select("doc_id", text.alias("text"), F.monotonically_increasing_id().alias("row"))
-        .select("row", "doc_id", every.alias("matches"))
-        .select("row", "doc_id", F.explode_outer("matches").alias("m")).select("row", "doc_id", "m.*")
-    )
+    rows = scratch.save(texts.select("row", F.explode(every).alias("m")).select("row", "m.*"))
     so_far = W.partitionBy("row", "kind").orderBy("place").rowsBetween(W.unboundedPreceding, 0)
-    placed = (
-        rows.where(F.col("kind").isNotNull())
-        .withColumn("end", F.sum(F.col("gap") + F.char_length("match")).over(so_far))
+    placed = scratch.save(
+        rows.withColumn("end", F.sum(F.col("gap") + F.char_length("match")).over(so_far))
         .where(_valid(F.col("kind"), F.col("match")))
+        .withColumn("start", F.col("end") - F.char_length("match"))
     )
-    value = F.regexp_extract("match", VALUE, 0)
-    slots = scratch.save(placed.where("kind = 'slot'").select(
-        "row", "end", value.alias("value"), F.lower(F.regexp_extract("match", r"^[A-Za-z0-9_.-]+", 0)).alias("name")))
-    revealed = slots.join(confident_instances(slots.select("name", "value"), scratch), ["name", "value"]).select(
-        "row", F.lit("secret").alias("kind"), (F.col("end") - F.char_length("value")).alias("start"), "end")
-    fixed = placed.where("kind <> 'slot'").select("row", "kind", (F.col("end") - F.char_length("match")).alias("start"), "end")
-    # A value that is itself of a fixed form is reported once, as that form.
-    revealed = revealed.join(fixed.select("row", "start", "end"), ["row", "start", "end"], "left_anti").select(*fixed.columns)
-    marker = rows.groupBy("row").agg(F.max("doc_id").alias("doc_id"))
+    fixed = placed.where("kind <> 'slot'")
+    name = F.lower(F.regexp_extract("match", r"^[A-Za-z0-9_.-]+", 0))
+    slots = placed.where("kind = 'slot'").select(
+        "row", "end", F.regexp_extract("match", VALUE, 1).alias("value"), F.concat(F.lit("name "), name).alias("pattern"))
+    spoken = _spoken(texts, _seeded_words(fixed, texts, scratch))
+    # A value where a fixed form starts or ends is part of that form's match, which is a seed and reported once.
+    starts, ends = (fixed.groupBy("row", at).agg(F.max("match").alias(f"from_{at}")) for at in ("start", "end"))
+    match = F.coalesce("from_start", "from_end")
+    values = scratch.save(
+        slots.unionByName(spoken).withColumn("start", F.col("end") - F.char_length("value"))
+        .join(starts, ["row", "start"], "left").join(ends, ["row", "end"], "left")
+        .select("row", "start", "end", "pattern", F.coalesce(match, "value").alias("value"), match.isNotNull().alias("fixed"),
+                (match.isNotNull() | F.rlike("value", F.lit(SEED))).alias("seed")))
+    revealed = values.where("NOT fixed").join(confident_instances(values, scratch), ["pattern", "value"]).select(
+        "row", F.lit("secret").alias("kind"), "start", "end").distinct()
     rank = F.array_position(F.array(*map(F.lit, (*KINDS, "key", "secret"))), F.col("kind")).cast("int")
-    spans = fixed.unionByName(revealed).groupBy("row").agg(
+    spans = fixed.select("row", "kind", "start", "end").unionByName(revealed).groupBy("row").agg(
         F.sort_array(F.collect_list(F.struct(rank.alias("rank"), "start", "end", "kind"))).alias("found"))
     found = F.coalesce("found", F.array().cast("array<struct<rank:int,start:bigint,end:bigint,kind:string>>"))
-    return marker.join(spans, "row", "left").select("doc_id", found.alias("found")).withColumn(
+    return texts.select("row", "doc_id").join(spans, "row", "left").select("doc_id", found.alias("found")).withColumn(
         "base", F.filter("found", lambda s: s["rank"] <= len(KINDS)))
 
 
