@@ -5,7 +5,8 @@ credential forms seed a bootstrapped extraction: values are linked to lexical pa
 namely the name they are assigned to, as in ``user = "..."``, and the two words before and
 after them in running text. Patterns are scored by the instances they share with the
 seeds, and instances by their patterns, in turns. Confident patterns then reveal
-identifiers that no fixed form describes. All steps are DataFrame operations.
+identifiers that no fixed form describes, unless they look like ordinary words: which
+shapes of values do is learned from the texts, too. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -46,8 +47,6 @@ FORMS = (
 VALUE = r"^[A-Za-z0-9_.-]+[\"']?[ \t]*(?:=>|:=|[=:])[ \t]*[\"']?(.*)$"
 #: Values of this form are taken for credentials when they are assigned to a name.
 SEED = "^[0-9a-f]{40}$"
-#: Only values that could identify something count as instances to discover.
-IDENTIFIER = r"^(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_+-]{12,}$"
 ROUNDS, DECAY, CONFIDENT = 5, 0.8, 0.6
 #: Words around a value are a pattern if they stand around two distinct seeds at least, and seeds
 #: make up this share of what they stand around; with less, no round can make them confident.
@@ -96,10 +95,14 @@ def _side(side: str, first: Column, second: Column) -> Column:
     return F.when(first.isNotNull() & second.isNotNull(), F.xxhash64(F.lit(side), F.lower(first), F.lower(second)))
 
 
+def _beside() -> tuple[Column, Column]:
+    """Words before and after a match; quotes, brackets and marks that touch it are part of no word."""
+    return words(F.regexp_replace("before", r"\S++$", "")), words(F.regexp_replace("after", r"^\S++", ""))
+
+
 def _seeded_words(seeds: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """(key): pairs of words that mostly stand beside identifiers; ``seeds`` has (match, before, after)."""
-    # Quotes, brackets and marks that touch the value are part of no word.
-    left, right = words(F.regexp_replace("before", r"\S++$", "")), words(F.regexp_replace("after", r"^\S++", ""))
+    left, right = _beside()
     last = F.size(left) - 1
     keys = F.array(_side("before", F.get(left, last - 1), F.get(left, last)), _side("after", F.get(right, F.lit(0)), F.get(right, F.lit(1))))
     shared = scratch.save(
@@ -134,14 +137,39 @@ def _spoken(texts: DataFrame, keys: DataFrame) -> DataFrame:
         F.concat(F.lit("words "), F.col("key").cast("string")).alias("pattern"))
 
 
-def confident_instances(found: DataFrame, scratch: Scratch) -> DataFrame:
+def _shape(value: str) -> Column:
+    """The kinds of characters in a value, and its length in powers of two."""
+    kinds = (F.when(F.rlike(value, F.lit(kind)), kind) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
+    return F.concat_ws(" ", *kinds, F.floor(F.log2(F.char_length(value))).cast("string"))
+
+
+def _identifier_shapes(values: DataFrame, seeds: DataFrame, texts: DataFrame) -> DataFrame:
+    """(shape): shapes of values that share patterns with seeds, where most are no ordinary words.
+
+    Ordinary are names, words beside seeds, and values that also stand elsewhere in the texts.
+    """
+    seeded = values.where("seed").select("pattern").distinct()
+    shared = values.where("NOT seed").join(seeded, "pattern", "left_semi").select("row", "start", "value").distinct()
+    said = texts.select(F.explode(words(F.col("text"))).alias("value")).groupBy("value").agg(F.count("*").alias("said"))
+    hidden = shared.groupBy("value").agg(F.count("*").alias("n")).join(said, "value", "left").select(
+        "value", (F.coalesce("said", F.lit(0)) > F.col("n")).alias("ordinary"))
+    names = values.where(F.startswith("pattern", F.lit("name "))).select(F.substring("pattern", 6, 100).alias("value"))
+    beside = seeds.select(F.explode(F.concat(*_beside())).alias("value"))
+    ordinary = names.union(beside).distinct().withColumn("ordinary", F.lit(True))
+    return hidden.union(ordinary).groupBy(_shape("value").alias("shape")).agg(
+        F.sum(F.when(F.col("ordinary"), -1).otherwise(1)).alias("surplus")).where("surplus > 0").select("shape")
+
+
+def confident_instances(found: DataFrame, shapes: DataFrame, scratch: Scratch) -> DataFrame:
     """(pattern, value): the seeds, and values that patterns shared with seeds reveal.
 
     ``found`` has (pattern, value, seed). A seed scores 1, a pattern the mean of its distinct
-    values, and any other identifier ``DECAY`` times its best pattern. Seeds are known
+    values, and any other value of one of the ``shapes`` ``DECAY`` times its best pattern. Seeds are known
     by their form, so they are returned however little their pattern is trusted.
     """
-    links = scratch.save(found.groupBy("pattern", "value").agg(F.max("seed").alias("seed")).withColumn("open", F.rlike("value", F.lit(IDENTIFIER))))
+    known = found.groupBy("pattern", "value").agg(F.max("seed").alias("seed")).withColumn("shape", _shape("value"))
+    links = scratch.save(known.join(F.broadcast(shapes.withColumn("fits", F.lit(True))), "shape", "left").select(
+        "pattern", "value", "seed", F.coalesce("fits", F.lit(False)).alias("open")))
     values = links.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
     for _ in range(ROUNDS):
         patterns = scratch.save(links.join(values, "value").groupBy("pattern").agg(F.avg("score").alias("trust")))
@@ -183,7 +211,8 @@ def find_private(docs: DataFrame) -> DataFrame:
         .join(starts, ["row", "start"], "left").join(ends, ["row", "end"], "left")
         .select("row", "start", "end", "pattern", F.coalesce(match, "value").alias("value"), match.isNotNull().alias("fixed"),
                 (match.isNotNull() | F.rlike("value", F.lit(SEED))).alias("seed")))
-    revealed = values.where("NOT fixed").join(confident_instances(values, scratch), ["pattern", "value"]).select(
+    shapes = scratch.save(_identifier_shapes(values, fixed, texts))
+    revealed = values.where("NOT fixed").join(confident_instances(values, shapes, scratch), ["pattern", "value"]).select(
         "row", F.lit("secret").alias("kind"), "start", "end").distinct()
     rank = F.array_position(F.array(*map(F.lit, (*KINDS, "key", "secret"))), F.col("kind")).cast("int")
     spans = fixed.select("row", "kind", "start", "end").unionByName(revealed).groupBy("row").agg(
