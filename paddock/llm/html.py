@@ -8,7 +8,6 @@ element around them is the article; its blocks are the main text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -20,9 +19,10 @@ from paddock.llm.text import table
 
 #: Elements whose content is never part of the article.
 SKIPPED = frozenset(
-    "script style noscript template svg math iframe object canvas audio video head title "
-    "nav footer aside form button select textarea dialog menu".split()
+    "script style noscript template svg math iframe object canvas audio video head title button select textarea".split()
 )
+#: Elements that are page furniture, unless they are wrapped around the article.
+ASIDE = frozenset("nav footer aside dialog menu".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Inline elements; every other tag ends a line.
@@ -30,14 +30,13 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rb rp rt s samp small "
     "span strike strong sub sup time tt u var wbr br".split()
 )
-#: Words of class, id and role attributes that mark page furniture.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|adverts|advertisement|advertising|sponsor|sponsored|promo|banner|cookie|cookies|"
-    r"consent|notice|alert|popup|modal|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumb|breadcrumbs|sidebar|"
-    r"footer|masthead|comment|comments|disqus|related|recommended|share|sharing|social|pagination|toolbar|widget|"
-    r"complementary|contentinfo|search)(?=$|[\s_-])",
-    re.IGNORECASE,
+#: Whole names in class, id and role attributes that mark page furniture.
+FURNITURE = frozenset(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies consent notice alert popup "
+    "modal newsletter subscribe nav navbar navigation menu breadcrumb breadcrumbs sidebar footer masthead comment comments "
+    "disqus related recommended share sharing social pagination toolbar widget complementary contentinfo search".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that may not stand open when one of the same group starts.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -51,6 +50,7 @@ class Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.names: list[str] = []  # of every element so far, by number
+        self.furniture: dict[int, str] = {}  # numbers of elements that look like it; the id if only that does
         self.open: list[tuple[str, int, bool]] = []  # name, number, whether its content counts
         self.text: list[str] = []
         self.tags = 0
@@ -83,12 +83,15 @@ class Lines(HTMLParser):
                     break
         counts = self.open[-1][2] if self.open else True
         if counts:
-            marks = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            hidden = any(k == "hidden" for k, _ in attrs)
+            marks = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "hidden")}
+            counts = not (tag in SKIPPED or "hidden" in marks)
             inside = any(name in ("article", "main") for name, _, _ in self.open)
-            furniture = bool(marks) and tag not in ("html", "body", "article", "main") and FURNITURE.search(marks)
-            furniture = furniture or tag == "article" and inside and FURNITURE.search(marks)
-            counts = not (tag in SKIPPED or hidden or furniture or tag == "header" and not inside)
+            named = not FURNITURE.isdisjoint(f"{marks.get('class', '')} {marks.get('role', '')}".split())
+            if tag in ASIDE or tag == "form" or tag == "header" and not inside:
+                self.furniture[len(self.names)] = ""
+            elif tag not in ("html", "body", "article", "main", *HEADINGS) or tag == "article" and inside:
+                if named or marks.get("id") in FURNITURE:
+                    self.furniture[len(self.names)] = "" if named else marks["id"]
         self.names.append(tag)
         self.open.append((tag, len(self.names) - 1, counts))
 
@@ -125,19 +128,53 @@ def content(ratios: np.ndarray, spread: float = 1.0) -> np.ndarray:
     return smooth >= min(smooth.std(), smooth.max())
 
 
+def without_furniture(parser: Lines) -> list[tuple[str, int, tuple[int, ...]]]:
+    """The page's lines but for those in furniture; what is wrapped around the article is none."""
+    lines, names, furniture = parser.lines, parser.names, dict(parser.furniture)
+    headed: set[int] = set()
+    for text, _, path in lines:
+        for element in path:
+            # A section's id can be made from its heading.
+            if element not in headed and furniture.get(element) and names[path[-1]] in HEADINGS and furniture[element] == text.lower():
+                if any(names[e] in ("article", "main") for e in path[: path.index(element)]):
+                    del furniture[element]
+            headed.add(element)
+    while furniture:
+        kept = [line for line in lines if furniture.keys().isdisjoint(line[2])]
+        if any(names[e] in ("article", "main") for _, _, path in kept for e in path):
+            return kept
+        outside = sum(len(text) for text, _, _ in kept)
+        held: dict[int, int] = {}
+        articles: dict[tuple[int, int], int] = {}
+        for text, _, path in lines:
+            outer = next((e for e in path if e in furniture), None)
+            if outer is not None:
+                held[outer] = held.get(outer, 0) + len(text)
+                for e in path:
+                    if names[e] in ("article", "main"):
+                        articles[outer, e] = articles.get((outer, e), 0) + len(text)
+        around = {outer: n for (outer, _), n in sorted(articles.items(), key=lambda x: x[1]) if n > outside}
+        around = around or {e: n for e, n in held.items() if n > 9 * outside and names[e] not in ASIDE and names[e] != "header"}
+        if not around:
+            return kept
+        del furniture[max(around, key=around.__getitem__)]
+    return lines
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks joined by blank lines; empty if the page has none."""
     parser = Lines()
     parser.feed(html or "")
     parser.finish()
-    if not parser.lines:
+    lines = without_furniture(parser)
+    if not lines:
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in parser.lines])
+    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
     chosen = np.flatnonzero(content(ratios))
-    weight = {int(i): len(parser.lines[i][0]) for i in chosen}
+    weight = {int(i): len(lines[i][0]) for i in chosen}
     inside: dict[int, int] = {}
     for i, chars in weight.items():
-        for element in parser.lines[i][2]:
+        for element in lines[i][2]:
             inside[element] = inside.get(element, 0) + chars
     articles = {e: n for e, n in inside.items() if parser.names[e] in ("article", "main")}
     most = max(articles.values(), default=0)
@@ -146,8 +183,8 @@ def main_text(html: str | None) -> str:
     holders = [e for e, n in pool.items() if n >= need]
     root = max(holders, default=None)
     if root is not None and parser.names[root] in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6"):
-        root = next((e for e in reversed(parser.lines[int(chosen[0])][2]) if e < root and parser.names[e] in WALLS), None)
-    return "\n\n".join(text for text, _, path in parser.lines if root is None or root in path)
+        root = next((e for e in reversed(lines[int(chosen[0])][2]) if e < root and parser.names[e] in WALLS), None)
+    return "\n\n".join(text for text, _, path in lines if root is None or root in path)
 
 
 def extract(pages: DataFrame) -> DataFrame:
