@@ -2,8 +2,9 @@
 
 The standard library's parser streams over a page and cuts it into lines, one for
 each block. Every line has a ratio of text to tags. The ratios are smoothed with a
-Gaussian, and lines above a threshold cluster into content regions. The smallest
-element around them is the article; its blocks are the main text.
+Gaussian, and lines above a threshold cluster into content regions. The article element
+that holds most of them is the main text; without one, it is all regions and the short
+blocks between them.
 """
 
 from __future__ import annotations
@@ -178,13 +179,13 @@ def main_text(html: str | None) -> str:
             inside[element] = inside.get(element, 0) + chars
     articles = {e: n for e, n in inside.items() if parser.names[e] in ("article", "main")}
     most = max(articles.values(), default=0)
-    # The innermost element that holds nearly all the chosen text; an article element goes first.
-    pool, need = (articles, most) if articles else (inside, 0.9 * sum(weight.values()))
-    holders = [e for e, n in pool.items() if n >= need]
-    root = max(holders, default=None)
-    if root is not None and parser.names[root] in ("p", "li", "h1", "h2", "h3", "h4", "h5", "h6"):
-        root = next((e for e in reversed(lines[int(chosen[0])][2]) if e < root and parser.names[e] in WALLS), None)
-    return "\n\n".join(text for text, _, path in lines if root is None or root in path)
+    if 2 * most > sum(weight.values()):
+        root = max(e for e, n in articles.items() if n == most)
+        return "\n\n".join(text for text, _, path in lines if root in path)
+    first = min(weight)
+    while first and any(parser.names[e] in HEADINGS for e in lines[first - 1][2]):
+        first -= 1  # a heading belongs to the text below it
+    return "\n\n".join(text for text, _, _ in lines[first : max(weight) + 1])
 
 
 def extract(pages: DataFrame) -> DataFrame:
