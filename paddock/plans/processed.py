@@ -238,14 +238,18 @@ def ingest_delivery(processed: Layer, landing: Landing, file_date: str,
 
     ``done`` lists (file_date, feed) pairs already applied, which are
     skipped; ``on_done(file_date, feed)`` records each completed load.
+    A feed without rows in the delivery leaves its stored table as it is.
     Returns the row count of every stored table afterwards.
     """
     done = done or set()
     for feed in feeds:
         if (file_date, feed) in done:
             continue
+        delivered = file_date in landing.dates(feed)
+        if not delivered and processed.exists(feed):
+            continue
         load_feed(processed, landing, feed, file_date, data_source, keep_staging=True)
-        if on_done is not None:
+        if delivered and on_done is not None:
             on_done(file_date, feed)
         processed.drop_staged(feed, file_date)
     return row_counts(processed, feeds)

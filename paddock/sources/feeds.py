@@ -160,8 +160,13 @@ class Landing:
         """Every delivered row of a feed with its ``file_date``."""
         raise NotImplementedError
 
-    def dates(self, feed: str = "races") -> tuple[str, ...]:
-        """The dates on which a feed was delivered, in order; by default the full calendar's."""
+    def dates(self, feed: str | None = None) -> tuple[str, ...]:
+        """The dates on which a feed was delivered, in order; by default those of any feed."""
+        if feed is None:
+            return tuple(sorted({d for name in FEEDS for d in self.feed_dates(name)}))
+        return self.feed_dates(feed)
+
+    def feed_dates(self, feed: str) -> tuple[str, ...]:
         raise NotImplementedError
 
 
@@ -182,7 +187,7 @@ class TableLanding(Landing):
         schema = T.StructType(spec.schema.fields + [T.StructField("file_date", S, True)])
         return self.spark.read.schema(schema).parquet(self.path(feed))
 
-    def dates(self, feed: str = "races") -> tuple[str, ...]:
+    def feed_dates(self, feed: str) -> tuple[str, ...]:
         if feed not in self._dates:
             found = self.all_deliveries(feed).select("file_date").where("file_date IS NOT NULL").distinct().collect()
             self._dates[feed] = tuple(sorted(r.file_date for r in found))
@@ -193,15 +198,26 @@ class TableLanding(Landing):
 
 
 class FolderLanding(Landing):
-    """One folder per delivery date, each feed in its native text format."""
+    """One folder per delivery date, each feed in its native text format.
+
+    Without ``dates``, every dated folder found at the first use is a delivery.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, dates: tuple[str, ...] = DELIVERY_DATES):
+    def __init__(self, spark: SparkSession, root: str, dates: tuple[str, ...] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._dates = dates
-
-    def dates(self, feed: str = "races") -> tuple[str, ...]:
-        return self._dates
+        self._found: set[tuple[str, str]] | None = None
+
+    def feed_dates(self, feed: str) -> tuple[str, ...]:
+        if self._dates is not None:
+            return self._dates
+        if self._found is None:
+            # Only paths are selected, so no file is read.
+            files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{self.root}/*")
+            date, name = (F.regexp_extract("path", r"/(\d{4}-\d{2}-\d{2})/(" + "|".join(f.file_name for f in FEEDS.values()) + ")(?:/|$)", i) for i in (1, 2))
+            self._found = {tuple(r) for r in files.select(date.alias("date"), name.alias("name")).where("date <> ''").distinct().collect()}
+        return tuple(sorted(d for d, name in self._found if name == FEEDS[feed].file_name))
 
     def feed_path(self, feed: str, file_date: str) -> str:
         spec = FEEDS[feed]
@@ -209,13 +225,15 @@ class FolderLanding(Landing):
         return f"{base}/*.csv" if spec.fmt == "csv_parts" else base
 
     def delivery(self, feed: str, file_date: str) -> DataFrame:
+        if file_date not in self.feed_dates(feed):
+            return self.spark.createDataFrame([], FEEDS[feed].schema)
         return read_feed_files(self.spark, FEEDS[feed], self.feed_path(feed, file_date))
 
     def all_deliveries(self, feed: str) -> DataFrame:
         parts = [
-            self.delivery(feed, d).withColumn("file_date", F.lit(d)) for d in self._dates
+            self.delivery(feed, d).withColumn("file_date", F.lit(d)) for d in self.feed_dates(feed)
         ]
-        out = parts[0]
-        for p in parts[1:]:
+        out = self.delivery(feed, "").withColumn("file_date", F.lit(""))
+        for p in parts:
             out = out.unionByName(p)
         return out

@@ -79,3 +79,21 @@ def test_raw_table_reads_in_place(spark):
     write(d, "laps/b.csv", "7,2,2,3,1:30.000,90000\n")
     spark.catalog.refreshTable("raw_laps_test")
     assert spark.table("raw_laps_test").count() == 3
+
+
+def test_every_dated_folder_is_loaded_and_missing_feeds_keep_their_tables(spark, tmp_path):
+    from paddock.plans import processed as P
+    from paddock.sources.feeds import FolderLanding
+    from paddock.workspace import new_run_dir
+
+    for date, feeds in {"2023-01-01": ("drivers", "results"), "2023-02-01": ("results",)}.items():
+        (tmp_path / date).mkdir()
+        for feed in feeds:
+            key = {"drivers": '"driverId": 1', "results": f'"resultId": {date[6]}, "raceId": 1'}[feed]
+            (tmp_path / date / f"{feed}.json").write_text("{" + key + "}\n")
+    landing = FolderLanding(spark, str(tmp_path))
+    assert landing.dates() == ("2023-01-01", "2023-02-01") and landing.dates("drivers") == ("2023-01-01",)
+    processed, _ = P.new_store(spark, new_run_dir(spark, "folders"))
+    for date in landing.dates():
+        P.ingest_delivery(processed, landing, date, feeds=("drivers", "results"))
+    assert (processed.table("drivers").count(), processed.table("results").count()) == (1, 2)
