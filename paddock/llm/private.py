@@ -51,6 +51,8 @@ ROUNDS, DECAY, CONFIDENT = 5, 0.8, 0.6
 #: Words around a value are a pattern if they stand around two distinct seeds at least, and seeds
 #: make up this share of what they stand around; with less, no round can make them confident.
 SHARED, SHARE = 2, 0.2
+#: One text in so many is searched for such words, in turn; the last turn takes all texts.
+PARTS = (64, 8, 1)
 #: Characters beside a match in which the words around it are looked for.
 NEAR = 100
 
@@ -109,10 +111,12 @@ def _seeded_words(seeds: DataFrame, texts: DataFrame, scratch: Scratch) -> DataF
         seeds.select("match", F.explode(keys).alias("key")).where("key IS NOT NULL")
         .groupBy("key", "match").agg(F.count("*").alias("n"))
         .groupBy("key").agg(F.sum("n").alias("seeds"), F.count("*").alias("values")).where(F.col("values") >= SHARED))
-    said = texts.select(words(F.col("text")).alias("w")).select("w", F.posexplode("w").alias("i", "word"))
-    pair = F.explode(F.array(*_keys())).alias("key")
-    total = said.select(pair).join(F.broadcast(shared.select("key")), "key").groupBy("key").agg(F.count("*").alias("total"))
-    return scratch.save(shared.join(total, "key").where(F.col("seeds") >= SHARE * F.col("total")).select("key"))
+    # Common pairs of words are left out once a part of the texts holds too many of them.
+    for part in PARTS:
+        said = texts.where(F.pmod(F.xxhash64("row"), F.lit(part)) == 0).select(words(F.col("text")).alias("w")).select("w", F.posexplode("w").alias("i", "word"))
+        total = said.select(F.explode(F.array(*_keys())).alias("key")).join(shared.select("key"), "key").groupBy("key").agg(F.count("*").alias("total"))
+        shared = scratch.save(shared.join(total, "key", "left").where(F.col("seeds") >= SHARE * F.coalesce("total", F.lit(0))).select("key", "seeds"))
+    return shared.select("key")
 
 
 def _keys() -> tuple[Column, Column]:
@@ -123,17 +127,18 @@ def _keys() -> tuple[Column, Column]:
     return _side("before", at(-2), at(-1)), _side("after", at(1), at(2))
 
 
-def _spoken(texts: DataFrame, keys: DataFrame) -> DataFrame:
+def _spoken(texts: DataFrame, keys: DataFrame, scratch: Scratch) -> DataFrame:
     """(row, end, value, pattern) of every value beside the words of ``keys``."""
-    said = texts.select("row", "text", words(F.col("text")).alias("w")).select("row", "text", "w", F.posexplode("w").alias("i", "word"))
-    beside = said.select("row", "text", "i", "word", F.explode(F.array(*_keys())).alias("key")).join(F.broadcast(keys), "key")
-    value = F.regexp_extract("word", rf"^[^A-Za-z0-9_+/]*+({CORE})[^A-Za-z0-9_+/=]*+$", 1)
-    lead = F.char_length(F.regexp_extract("word", r"^[^A-Za-z0-9_+/]*+", 0))
-    pieces = F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0))
-    # All that stands before the word, with the white space in front of it.
-    ahead = F.char_length(F.array_join(F.slice(pieces, F.lit(1), F.col("i") + 1), "")) - F.char_length("word")
-    return beside.withColumn("value", value).where("value <> ''").select(
-        "row", (ahead + lead + F.char_length("value")).cast("long").alias("end"), "value",
+    said = texts.select("row", words(F.col("text")).alias("w")).select("row", "w", F.posexplode("w").alias("i", "word"))
+    beside = scratch.save(said.select("row", "i", F.explode(F.array(*_keys())).alias("key")).join(keys, "key"))
+    # Each word with the white space in front of it, so that their lengths add up to its end.
+    pieces = F.posexplode(F.regexp_extract_all("text", F.lit(r"\s*+\S++"), F.lit(0))).alias("i", "piece")
+    so_far = W.partitionBy("row").orderBy("i").rowsBetween(W.unboundedPreceding, 0)
+    placed = texts.join(beside.select("row").distinct(), "row", "left_semi").select("row", pieces).withColumn("to", F.sum(F.char_length("piece")).over(so_far))
+    value = F.regexp_extract("piece", rf"^[^A-Za-z0-9_+/]*+({CORE})[^A-Za-z0-9_+/=]*+$", 1)
+    lead = F.char_length(F.regexp_extract("piece", r"^[^A-Za-z0-9_+/]*+", 0))
+    return placed.join(beside, ["row", "i"]).withColumn("value", value).where("value <> ''").select(
+        "row", (F.col("to") - F.char_length("piece") + lead + F.char_length("value")).alias("end"), "value",
         F.concat(F.lit("words "), F.col("key").cast("string")).alias("pattern"))
 
 
@@ -185,7 +190,8 @@ def find_private(docs: DataFrame) -> DataFrame:
     Both are sorted arrays of (rank of the kind, kind, start, end) in code points, end
     exclusive: ``base`` the fixed forms, ``found`` those and what contexts reveal.
     Matches of one kind don't overlap; one that fails its check is dropped. NULL texts
-    count as empty, and repeated rows are searched each on its own.
+    count as empty, and repeated rows are searched each on its own. Texts of any length are
+    searched whole, in time that grows with their length.
     """
     scratch = Scratch(docs.sparkSession, "private")
     # Stored, so that every later step sees the same row numbers.
@@ -202,7 +208,7 @@ def find_private(docs: DataFrame) -> DataFrame:
     name = F.lower(F.regexp_extract("match", r"^[A-Za-z0-9_.-]+", 0))
     slots = placed.where("kind = 'slot'").select(
         "row", "end", F.regexp_extract("match", VALUE, 1).alias("value"), F.concat(F.lit("name "), name).alias("pattern"))
-    spoken = _spoken(texts, _seeded_words(fixed, texts, scratch))
+    spoken = _spoken(texts, _seeded_words(fixed, texts, scratch), scratch)
     # A value where a fixed form starts or ends is part of that form's match, which is a seed and reported once.
     starts, ends = (fixed.groupBy("row", at).agg(F.max("match").alias(f"from_{at}")) for at in ("start", "end"))
     match = F.coalesce("from_start", "from_end")
