@@ -260,3 +260,27 @@ def circuit_overtaking_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("races"),
         (F.sum("position_gains") / F.sum("cars")).alias("gains_per_car"),
     )
+
+
+def gap_chart(laps: DataFrame) -> DataFrame:
+    """Elapsed time and gaps of every car on every lap, from distinct laps.
+
+    A car's elapsed time ends at its first lap that is missing or has no time.
+    """
+    timed = laps.withColumn("_ms", F.coalesce(F.col("milliseconds").cast("bigint"), lap_time_ms("time")))
+    # Laps with a time, counted from lap 1: as many as the lap's number if none is missing.
+    so_far = Window.partitionBy("race_id", "driver_id").orderBy("lap").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = F.col("lap") >= 1
+    whole = F.count(F.when(counted, F.col("_ms"))).over(so_far) == F.col("lap")
+    elapsed = timed.select("race_id", "driver_id", "lap", F.when(whole, F.sum(F.when(counted, F.col("_ms"))).over(so_far)).alias("elapsed_ms"))
+    lap = Window.partitionBy("race_id", "lap")
+    ahead = lap.orderBy("elapsed_ms").rangeBetween(Window.unboundedPreceding, -1)
+    timed_lap = F.col("elapsed_ms").isNotNull()
+    return elapsed.select(
+        *LAP_KEY, "elapsed_ms", (F.col("elapsed_ms") - F.min("elapsed_ms").over(lap)).alias("gap_to_leader_ms"),
+        F.when(timed_lap, F.col("elapsed_ms") - F.max("elapsed_ms").over(ahead)).alias("gap_ahead_ms"))
+
+
+def race_gap_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every car's elapsed time and its gaps to the leader and the car ahead, lap by lap."""
+    return gap_chart(distinct_laps(Inputs(spark, tables_dir).raw("lap_times")))

@@ -58,13 +58,14 @@ def _dims(races: DataFrame, circuits: DataFrame, drivers: DataFrame, constructor
 
 def join_race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
                       drivers: DataFrame, constructors: DataFrame,
-                      loaded_at: Column | None = None, by_delivery: bool = False) -> DataFrame:
+                      loaded_at: Column | None = None, by_delivery: bool = False,
+                      keep: Sequence[str] = ()) -> DataFrame:
     """Results inner-joined to race, circuit (via the race), driver and team.
 
     With ``by_delivery`` every side carries ``file_date`` and rows join only
     within one delivery, so each results row meets the dimension snapshot
-    that arrived with it. Extra results columns (such as ``version``) pass
-    through.
+    that arrived with it. A results column ``version`` and the ids named in
+    ``keep`` pass through.
     """
     fd = ["file_date"] if by_delivery else []
     r, c, d, k = _dims(races, circuits, drivers, constructors, by_delivery)
@@ -81,7 +82,7 @@ def join_race_results(results: DataFrame, races: DataFrame, circuits: DataFrame,
     )
     created = loaded_at if loaded_at is not None else F.current_timestamp()
     return joined.select(*[c for c in RACE_RESULTS_COLUMNS if c != "created_date"],
-                         created.alias("created_date"), *extra)
+                         created.alias("created_date"), *extra, *keep)
 
 
 def dimension_history(landing: Landing, feed: str, data_source: str = DEFAULT_SOURCE,
@@ -109,9 +110,9 @@ def race_results_state(landing: Landing, upto: int | None = None,
 
 def race_results_rebuild(results: DataFrame, races: DataFrame, circuits: DataFrame,
                          drivers: DataFrame, constructors: DataFrame,
-                         loaded_at: Column | None = None) -> DataFrame:
+                         loaded_at: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """All processed results joined to the latest dimensions; no merge on names."""
-    return join_race_results(results, races, circuits, drivers, constructors, loaded_at)
+    return join_race_results(results, races, circuits, drivers, constructors, loaded_at, keep=keep)
 
 
 def affected_seasons(race_results: DataFrame, file_date: str) -> DataFrame:
@@ -191,24 +192,40 @@ def refresh_race_results(processed: Layer, presentation: Layer, file_date: str,
         P.stored(processed, "drivers"), P.stored(processed, "constructors"), loaded_at,
     )
     batch = batch.withColumn("race_range", P.race_range(F.col("race_id")))
+    note_changed_seasons(presentation, batch, file_date)
     presentation.upsert(batch, "race_results", RACE_RESULTS_KEYS, "race_range", tag=file_date)
     presentation.drop_staged("race_results", file_date)
     return presentation.table("race_results").select(*RACE_RESULTS_COLUMNS)
 
 
+CHANGED_SEASONS = "changed_seasons"
+
+
+def note_changed_seasons(presentation: Layer, batch: DataFrame, file_date: str) -> None:
+    """Record the seasons that gain, change or lose rows when ``batch`` is upserted into race_results.
+
+    A corrected race can move to another season, and the one it leaves is known only until its rows
+    are replaced. Seasons are added to what a stopped run has recorded, so none is forgotten.
+    """
+    seasons = batch.select("race_year")
+    if presentation.exists("race_results"):
+        stored = presentation.table("race_results").select(*RACE_RESULTS_KEYS, "race_year")
+        seasons = seasons.union(stored.join(batch.select(*RACE_RESULTS_KEYS), list(RACE_RESULTS_KEYS), "left_semi").select("race_year"))
+    presentation.append(seasons.distinct().withColumn("file_date", F.lit(file_date)), CHANGED_SEASONS)
+
+
 STANDINGS = {"driver_standings": driver_standings, "constructor_standings": constructor_standings}
 
 
 def refresh_standings(presentation: Layer, file_date: str, tables: Sequence[str] = tuple(STANDINGS)) -> None:
-    """Recompute the seasons ``file_date`` touched and replace them in the standings named."""
+    """Recompute the seasons in which ``file_date`` changed race_results, and replace them in the standings named."""
     if not tables:
         return
-    rr = presentation.table("race_results").select(*RACE_RESULTS_COLUMNS)
-    touched = affected_seasons(rr, file_date)
+    seasons = presentation.table(CHANGED_SEASONS).where(F.col("file_date") == file_date).select("race_year").distinct()
+    rows = presentation.table("race_results").join(seasons, "race_year", "left_semi").select(*RACE_RESULTS_COLUMNS)
+    # Seasons without any row left lose their standings.
     for table in tables:
-        fresh = STANDINGS[table](touched)
-        presentation.merge(fresh, table, "race_year", lambda current, batch: batch, tag=file_date,
-                           may_empty=False, reads_stored=False)
+        presentation.replace_partitions(STANDINGS[table](rows), table, "race_year", seasons.join(rows, "race_year", "left_anti"))
 
 
 def refresh_calculated_results(processed: Layer, presentation: Layer, file_date: str,

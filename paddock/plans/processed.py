@@ -120,8 +120,13 @@ def dedupe_results(batch: DataFrame, extra_keys: Sequence[str] = ()) -> DataFram
 def delivery_batch(landing: Landing, feed: str, file_date: str, data_source: str = DEFAULT_SOURCE,
                    loaded_at: Column | None = None) -> DataFrame:
     """One delivery of a feed, shaped (and de-duplicated for results)."""
-    raw = landing.delivery(feed, file_date).withColumn("file_date", F.lit(file_date))
-    batch = shape(feed, raw, data_source, loaded_at)
+    return shape_batch(feed, landing.delivery(feed, file_date), file_date, data_source, loaded_at)
+
+
+def shape_batch(feed: str, raw: DataFrame, file_date: str, data_source: str = DEFAULT_SOURCE,
+                loaded_at: Column | None = None) -> DataFrame:
+    """Delivered rows ``raw`` as a batch to load, whichever way they came."""
+    batch = shape(feed, raw.withColumn("file_date", F.lit(file_date)), data_source, loaded_at)
     return dedupe_results(batch) if feed == "results" else batch
 
 

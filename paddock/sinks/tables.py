@@ -130,6 +130,11 @@ class Layer:
             self._clustered(df.select(*stored), table, partition_by).write.insertInto(
                 self.name(table), overwrite=True)
 
+    def replace_partitions(self, df: DataFrame, table: str, partition_by: str, parts: DataFrame) -> None:
+        """Give the partitions listed in ``parts`` the rows of ``df``, which has no others; those without rows go."""
+        self.overwrite_partitions(df, table, partition_by)
+        self.drop_partitions(table, partition_by, parts.join(df.select(partition_by).distinct(), partition_by, "left_anti"))
+
     def drop_partitions(self, table: str, column: str, values: DataFrame) -> None:
         """Remove every partition whose value appears in ``values[column]``.
 
@@ -191,11 +196,11 @@ class Layer:
             staged = self.table(staging)
         elif not self.exists(table):
             # Staged too: a first load stopped later on must not be merged into itself.
-            staged, may_empty = self._stage(combine(None, batch), table, tag), False
+            staged, may_empty = self.stage(combine(None, batch), table, tag), False
         else:
             stored = self.table(table)
             current = stored.join(touched, partition_by, "left_semi").select(*stored.columns)
-            staged = self._stage(combine(current, batch), table, tag)
+            staged = self.stage(combine(current, batch), table, tag)
         self.overwrite_partitions(staged, table, partition_by)
         if may_empty:
             emptied = touched.join(staged.select(partition_by).distinct(), partition_by, "left_anti")
@@ -206,7 +211,7 @@ class Layer:
         label = re.sub(r"[^0-9A-Za-z]", "_", tag) if tag else uuid.uuid4().hex[:8]
         return f"_staging_{table}_{label}"
 
-    def _stage(self, df: DataFrame, table: str, tag: str | None = None) -> DataFrame:
+    def stage(self, df: DataFrame, table: str, tag: str | None = None) -> DataFrame:
         """Write ``df`` to a staging table and return it read back.
 
         Staging cuts the lineage between the rows read from a table and the
