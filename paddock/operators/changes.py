@@ -184,3 +184,21 @@ def replay_upserts(changes: DataFrame, keys: Iterable[str], version: str = "vers
         .otherwise(F.lit(1)),
     ).drop("_first", "_last", "_n_first", "_later_rows", "_later_loads", "_salt")
     return _repeat(latest, "_copies")
+
+
+def row_lifetimes(changes: DataFrame, keys: Iterable[str], version: str = "version") -> DataFrame:
+    """Every load's source rows with ``until``, the load that replaced them (NULL if none), and ``copies``.
+
+    It tells all states that ``replay_upserts`` gives for the first so many loads: the rows of a
+    version are those from it or before whose ``until`` is later or NULL, each ``copies`` times.
+    ``version`` is a number.
+    """
+    v = F.col(version)
+    key = Window.partitionBy(*keys, "_salt")
+    later = key.orderBy(v).rangeBetween(1, Window.unboundedFollowing)
+    same = Window.partitionBy(*keys, "_salt", version)
+    seen = changes.withColumn("_salt", unmatched_salt(keys, v, changes.columns)).withColumns({
+        "_first": F.min(v).over(key), "until": F.min(v).over(later), "_rows": F.count(F.lit(1)).over(same)})
+    copies = F.when(v == F.col("_first"), 1).when(F.col("_rows") > 1, F.raise_error(F.lit(AMBIGUOUS_MATCH))).otherwise(
+        F.sum(F.when(v == F.col("_first"), 1).otherwise(0)).over(key))
+    return seen.withColumn("copies", copies).drop("_salt", "_first", "_rows")

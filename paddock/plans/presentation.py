@@ -19,11 +19,12 @@ execution broadcasts them only when their measured size is small).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.operators.changes import replay_upserts, upsert_columns
+from paddock.operators.changes import replay_upserts, row_lifetimes, upsert_columns
 from paddock.operators.ranking import rank_within
 from paddock.plans import processed as P
 from paddock.sinks.tables import Layer
@@ -100,12 +101,18 @@ def race_results_state(landing: Landing, upto: int | None = None,
     so each delivery's join input comes straight from the landing; the
     sequence of upserts on (race_id, driver_name) is then replayed.
     """
+    batches = race_results_batches(landing, upto, dates, loaded_at)
+    return replay_upserts(batches, RACE_RESULTS_KEYS).select(*RACE_RESULTS_COLUMNS)
+
+
+def race_results_batches(landing: Landing, upto: int | None = None, dates: Sequence[str] | None = None,
+                         loaded_at: Column | None = None) -> DataFrame:
+    """What each delivery upserts into race_results, with its ``version``."""
     results = P.feed_history(landing, "results", dates=dates)
     if upto is not None:
         results = results.where(F.col("version") <= upto)
     dims = [dimension_history(landing, f, dates=dates) for f in ("races", "circuits", "drivers", "constructors")]
-    batches = join_race_results(results, *dims, loaded_at=loaded_at, by_delivery=True)
-    return replay_upserts(batches, RACE_RESULTS_KEYS).select(*RACE_RESULTS_COLUMNS)
+    return join_race_results(results, *dims, loaded_at=loaded_at, by_delivery=True)
 
 
 def race_results_rebuild(results: DataFrame, races: DataFrame, circuits: DataFrame,
@@ -158,6 +165,40 @@ def constructor_standings(race_results: DataFrame) -> DataFrame:
     )
 
 
+STANDINGS_GROUP = ("race_year", "driver_name", "driver_nationality")
+
+
+def standings_changes(batches: DataFrame) -> DataFrame:
+    """What each upsert of ``batches`` (race_results columns, version) changed in the drivers' standings.
+
+    One row per version and group that came, went, or has other points, wins or rank than before, with
+    both sides. All states come from one replay: a row adds its points where it enters and takes them
+    away where it is replaced. Only seasons with such a change are ranked again.
+    """
+    group = list(STANDINGS_GROUP)
+    life = row_lifetimes(batches, RACE_RESULTS_KEYS)
+    turns = F.array(F.struct(F.col("version").alias("at"), F.col("copies").alias("n")), F.struct(F.col("until").alias("at"), (-F.col("copies")).alias("n")))
+    turned = life.select(*group, "position", F.col("points").cast("double").alias("points"), F.explode(turns).alias("turn")).where("turn.at IS NOT NULL")
+    n, known = F.col("turn.n"), F.col("points").isNotNull()
+    sums = {"rows": F.sum(n), "known": F.sum(F.when(known, n).otherwise(0)), "points": F.sum(F.when(known, n * F.col("points")).otherwise(0.0)),
+            "wins": F.sum(F.when(F.col("position") == 1, n).otherwise(0))}
+    steps = turned.groupBy(*group, F.col("turn.at").alias("version")).agg(*(c.alias(name) for name, c in sums.items()))
+    # Every group of a season is looked at whenever the season changes.
+    still = steps.select(*group).distinct().join(steps.select("race_year", "version").distinct(), "race_year").select(
+        *group, "version", *(F.lit(0).cast(steps.schema[name].dataType).alias(name) for name in sums))
+    so_far = Window.partitionBy(*group).orderBy("version")
+    states = steps.unionByName(still).groupBy(*group, "version").agg(*(F.sum(name).alias(name) for name in sums)).withColumns(
+        {name: F.sum(name).over(so_far) for name in sums})
+    shown = states.where("rows > 0").select(*group, "version", F.when(F.col("known") > 0, F.col("points")).alias("total_points"), "wins")
+    ranked = rank_within(shown, ["race_year", "version"], standings_order(), "rank")
+    gone = states.where("rows = 0").select(*group, "version", *(F.lit(None).cast(ranked.schema[c].dataType).alias(c) for c in ("total_points", "wins", "rank")))
+    sides = ranked.unionByName(gone).withColumns({f"_{c}": F.lag(c).over(so_far) for c in ("total_points", "wins", "rank")})
+    differs = reduce(lambda a, b: a | b, (~F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("total_points", "wins", "rank")))
+    return sides.where(differs).select(
+        "version", *group, F.col("_total_points").alias("points_before"), F.col("total_points").alias("points_after"),
+        F.col("_wins").alias("wins_before"), F.col("wins").alias("wins_after"), F.col("_rank").alias("rank_before"), F.col("rank").alias("rank_after"))
+
+
 def calculated_results(results: DataFrame, races: DataFrame, drivers: DataFrame,
                        constructors: DataFrame, with_ids: bool = False) -> DataFrame:
     """Top-ten finishes with score ``11 - position`` (NULL positions drop out)."""

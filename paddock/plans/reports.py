@@ -7,10 +7,11 @@ defaults the reports are usually run with and can be overridden.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ranking import rank_within, running_total
+from paddock.plans import presentation as PR
 from paddock.plans.inputs import Inputs
 from paddock.plans.processed import rows_per_race as _rows_per_race
 
@@ -260,3 +261,34 @@ def team_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("starts"),
         F.count_if(F.col("position").isNull()).alias("unclassified"),
     ).withColumn("unclassified_share", F.col("unclassified") / F.col("starts"))
+
+
+def teammate_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season, team and pair of teammates: who finished ahead, who qualified ahead, and the points of each.
+
+    Pairs are formed within one team's cars of one race.
+    """
+    inp = Inputs(spark, tables_dir)
+    qualified = inp.raw("qualifying").groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(F.min("position").alias("grid_rank"))
+    results = inp.processed("results").where("race_id IS NOT NULL AND driver_id IS NOT NULL")
+    first = Window.partitionBy("race_id", "driver_id").orderBy(F.asc_nulls_last("result_id"))
+    cars = results.withColumn("_nth", F.row_number().over(first)).where("_nth = 1").join(qualified, ["race_id", "driver_id"], "left").select(
+        "race_id", "constructor_id", F.struct("driver_id", "position", "grid_rank", F.coalesce(F.col("points").cast("double"), F.lit(0.0)).alias("points")).alias("car"))
+    pairs = cars.withColumnRenamed("car", "a").join(cars.withColumnRenamed("car", "b"), ["race_id", "constructor_id"]).where("a.driver_id < b.driver_id")
+    return pairs.join(inp.snapshot("races").select("race_id", "race_year"), "race_id").groupBy(
+        "race_year", "constructor_id", F.col("a.driver_id").alias("driver_a"), F.col("b.driver_id").alias("driver_b")).agg(
+        F.count(F.lit(1)).alias("races"),
+        F.count_if(F.col("a.position") < F.col("b.position")).alias("finished_ahead_a"),
+        F.count_if(F.col("b.position") < F.col("a.position")).alias("finished_ahead_b"),
+        F.count_if(F.col("a.grid_rank") < F.col("b.grid_rank")).alias("qualified_ahead_a"),
+        F.count_if(F.col("b.grid_rank") < F.col("a.grid_rank")).alias("qualified_ahead_b"),
+        F.sum("a.points").alias("points_a"), F.sum("b.points").alias("points_b"))
+
+
+def standings_changes_by_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each delivery but the first changed in the drivers' season standings, before and after."""
+    landing = Inputs(spark, tables_dir).landing
+    dates = landing.dates("results")
+    changed = PR.standings_changes(PR.race_results_batches(landing, dates=dates)).where("version > 1")
+    return changed.withColumn("file_date", F.element_at(F.array(*map(F.lit, dates)), F.col("version").cast("int"))).select(
+        "file_date", *(c for c in changed.columns if c != "version"))

@@ -5,11 +5,11 @@ import math
 import duckdb
 import pytest
 
-from paddock.plans import calendar, jobs, laps, reports, revisions, sql_access
+from paddock.plans import calendar, delivery_checks, jobs, laps, reports, revisions, sql_access
 from paddock.plans.oracles import LOAD_TIME_COLUMNS, load_time_free_queries, oracle_queries
 
 FEEDS = ("circuits", "constructors", "races", "drivers", "results", "pit_stops", "lap_times", "qualifying")
-MODULES = (reports, calendar, laps, jobs, revisions, sql_access)
+MODULES = (reports, calendar, delivery_checks, laps, jobs, revisions, sql_access)
 # Stateful pipelines: checked on the smallest tables only, for time.
 STATEFUL = {"driver_standings", "constructor_standings", "results_as_of_version",
             "results_as_of_timestamp", "results_change_history", "overwrite_result_partitions",
