@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock.plans.inputs import Inputs
 from paddock.sources.feeds import FACT_FEEDS, FEEDS
@@ -59,3 +60,37 @@ def delivery_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     reports = [deliveries.select("file_date", F.lit(feed).alias("feed")).join(check_feed(rows, merge_keys(feed), calendar, roster), "file_date", "left")
                for feed, rows in facts.items()]
     return reduce(DataFrame.unionByName, reports).select("file_date", "feed", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in COUNTS))
+
+
+#: Texts that stand for a missing value.
+MISSING = ("", "\\N")
+
+
+def _leaves(schema: T.StructType, prefix: str = "") -> list[tuple[str, bool]]:
+    """(name, is text) of every column, fields of structs by their path."""
+    out = []
+    for f in schema.fields:
+        nested = isinstance(f.dataType, T.StructType)
+        out += _leaves(f.dataType, f"{prefix}{f.name}.") if nested else [(prefix + f.name, isinstance(f.dataType, T.StringType))]
+    return out
+
+
+def profile_columns(table: DataFrame) -> DataFrame:
+    """Per column: rows, filled ones, different values, and the characters of a text column.
+
+    All columns are counted in one pass over the table: equal values are folded before they move.
+    """
+    columns = _leaves(table.schema)
+    cells = F.explode(F.array(*(F.struct(F.lit(name).alias("column_name"), F.lit(text).alias("text"), F.col(name).cast("string").alias("value")) for name, text in columns)))
+    counted = table.select(cells.alias("cell")).select("cell.*").groupBy("column_name", "text", "value").agg(F.count(F.lit(1)).alias("n"))
+    # So that an empty table has its columns, too.
+    listed = table.sparkSession.createDataFrame([(name, text, None, 0) for name, text in columns], "column_name string, text boolean, value string, n long")
+    filled = F.col("value").isNotNull() & ~F.col("value").isin(*MISSING)
+    return counted.unionByName(listed).groupBy("column_name").agg(
+        F.sum("n").alias("row_count"), F.sum(F.when(filled, F.col("n")).otherwise(0)).alias("filled"), F.count_if(filled).alias("distinct_values"),
+        F.sum(F.when(F.col("text"), F.when(filled, F.col("n") * F.char_length("value")).otherwise(0))).alias("characters"))
+
+
+def profile_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """``profile_columns`` of several tables, under their names."""
+    return reduce(DataFrame.unionByName, (profile_columns(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()))

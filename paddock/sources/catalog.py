@@ -16,7 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from paddock.sources.feeds import FEEDS
+from paddock.sources.feeds import FEEDS, FILE_FORMATS
 
 
 def ddl_columns(schema: T.StructType) -> str:
@@ -35,19 +35,10 @@ def create_raw_table(spark: SparkSession, name: str, schema: T.StructType, fmt:
     return spark.table(name)
 
 
-#: Table format and read options of each way a feed is delivered.
-RAW_FORMATS = {
-    "csv": ("csv", {"header": "true"}),
-    "csv_parts": ("csv", {"header": "false"}),
-    "json": ("json", {}),
-    "json_docs": ("json", {"multiLine": "true"}),
-}
-
-
-def raw_feed_table(spark: SparkSession, name: str, feed: str, path: str) -> DataFrame:
-    """The raw table of one feed over its delivered file or folder, with the declared schema."""
-    fmt, options = RAW_FORMATS[FEEDS[feed].fmt]
-    return create_raw_table(spark, name, FEEDS[feed].schema, fmt, path, options)
+def raw_feed_table(spark: SparkSession, name: str, feed: str, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The raw table of one feed over its delivered file or folder, by default with the declared schema."""
+    fmt, options = FILE_FORMATS[FEEDS[feed].fmt]
+    return create_raw_table(spark, name, schema or FEEDS[feed].schema, fmt, path, options)
 
 
 def scan_json_inferred(spark: SparkSession, path: str) -> DataFrame:

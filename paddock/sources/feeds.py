@@ -136,18 +136,20 @@ DIMENSION_FEEDS = ("circuits", "races", "constructors", "drivers")
 FACT_FEEDS = ("results", "pit_stops", "lap_times", "qualifying")
 
 
+#: File format and read options of each way a feed is delivered. Quotes inside a text are doubled, and
+#: a quoted text may hold line breaks.
+FILE_FORMATS = {
+    "csv": ("csv", {"header": "true", "multiLine": "true", "escape": '"'}),
+    "csv_parts": ("csv", {"header": "false", "multiLine": "true", "escape": '"'}),
+    "json": ("json", {}),
+    "json_docs": ("json", {"multiLine": "true"}),
+}
+
+
 def read_feed_files(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """Read one feed's delivered files with its declared schema (PERMISSIVE)."""
-    reader = spark.read.schema(feed.schema)
-    if feed.fmt == "csv":
-        return reader.option("header", True).csv(path)
-    if feed.fmt == "csv_parts":
-        return reader.option("header", False).csv(path)
-    if feed.fmt == "json":
-        return reader.json(path)
-    if feed.fmt == "json_docs":
-        return reader.option("multiLine", True).json(path)
-    raise ValueError(f"unknown feed format {feed.fmt!r}")
+    fmt, options = FILE_FORMATS[feed.fmt]
+    return spark.read.schema(feed.schema).options(**options).format(fmt).load(path)
 
 
 class Landing:

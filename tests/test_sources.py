@@ -2,7 +2,9 @@
 
 import os
 import tempfile
+import uuid
 
+from paddock.plans.delivery_checks import profile_columns
 from paddock.sources import catalog as C
 from paddock.sources.feeds import FEEDS, FolderLanding, read_feed_files
 
@@ -97,3 +99,19 @@ def test_every_dated_folder_is_loaded_and_missing_feeds_keep_their_tables(spark,
     for date in landing.dates():
         P.ingest_delivery(processed, landing, date, feeds=("drivers", "results"))
     assert (processed.table("drivers").count(), processed.table("results").count()) == (1, 2)
+
+
+def test_profile_of_texts_with_line_breaks_and_quotes(spark, tmp_path):
+    """Made-up circuit names with all that a text file can trip over."""
+    names = [' Spa, "old"', "line\nbreak", '"', "\\", 'a\\"b', "a,b\r\nc", "\\N", "", None, "é ", " Spa, \"old\""]
+    schema = FEEDS["circuits"].schema
+    rows = spark.createDataFrame([(i, None, n, None, None, 0.1, None, i % 2, None) for i, n in enumerate(names)], schema)
+    rows.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{tmp_path}/circuits")
+    table = C.raw_feed_table(spark, f"raw_circuits_{uuid.uuid4().hex}", "circuits", f"{tmp_path}/circuits")
+    # CSV can't tell an empty text from a missing one.
+    assert {r["name"] for r in table.collect()} == set(names) - {""}
+    told = {r.column_name: tuple(r)[1:] for r in profile_columns(table).collect()}
+    kept = [n for n in names if n not in ("", "\\N", None)]
+    assert told["name"] == (len(names), len(kept), len(set(kept)), sum(map(len, kept)))
+    assert told["alt"] == (len(names), len(names), 2, None) and told["url"] == (len(names), 0, 0, 0)
+    assert {r.row_count for r in profile_columns(table.limit(0)).collect()} == {0}
