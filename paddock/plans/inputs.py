@@ -45,6 +45,10 @@ class Inputs:
     def race_results(self) -> DataFrame:
         return PR.race_results_state(self.landing)
 
+    def race_results_of(self, *seasons: int) -> DataFrame:
+        """race_results of some seasons; results of other races are left out before anything moves."""
+        return PR.race_results_state(self.landing, seasons=seasons)
+
     @cached_property
     def calculated_results(self) -> DataFrame:
         return PR.calculated_results(

@@ -20,7 +20,7 @@ from paddock.plans import presentation as PR
 from paddock.plans import processed as P
 from paddock.plans.inputs import Inputs
 from paddock.sinks.tables import Layer
-from paddock.sources.feeds import DEFAULT_SOURCE, DELIVERY_DATES, TableLanding
+from paddock.sources.feeds import DEFAULT_SOURCE, Landing, TableLanding
 from paddock.workspace import new_run_dir
 
 
@@ -31,9 +31,19 @@ def _store(spark: SparkSession, label: str) -> tuple[Layer, Layer]:
 CHECKED_FEEDS = ("results", "qualifying")
 
 
+def _dates_until(landing: Landing, file_date: str | None, feed: str | None = None) -> list[str]:
+    """Delivery dates up to ``file_date``, by default the latest; the last one is the delivery asked for."""
+    dates = landing.dates(feed)
+    return list(dates) if file_date is None else [*(d for d in dates if d < file_date), file_date]
+
+
 def _load_feed_all(spark: SparkSession, tables_dir: str, feed: str) -> DataFrame:
+    return load_feed_deliveries(spark, TableLanding(spark, tables_dir), feed)
+
+
+def load_feed_deliveries(spark: SparkSession, landing: Landing, feed: str) -> DataFrame:
+    """Load every delivery of one feed from a landing of any kind into a new store."""
     processed, _ = _store(spark, f"ingest-{feed}")
-    landing = TableLanding(spark, tables_dir)
     for d in landing.dates(feed):
         P.load_feed(processed, landing, feed, d, DEFAULT_SOURCE)
         if feed in CHECKED_FEEDS:
@@ -82,13 +92,12 @@ def ingest_qualifying(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_feed_all(spark, tables_dir, "qualifying")
 
 
-def ingest_delivery(spark: SparkSession, tables_dir: str, file_date: str = DELIVERY_DATES[-1]) -> DataFrame:
+def ingest_delivery(spark: SparkSession, tables_dir: str, file_date: str | None = None) -> DataFrame:
     """Load all eight feeds of one delivery after the earlier ones; report counts."""
     processed, _ = _store(spark, "ingest-delivery")
     landing = TableLanding(spark, tables_dir)
-    for d in [x for x in DELIVERY_DATES if x < file_date]:
-        P.ingest_delivery(processed, landing, d)
-    out = P.ingest_delivery(processed, landing, file_date)
+    for d in _dates_until(landing, file_date):
+        out = P.ingest_delivery(processed, landing, d)
     processed.drop_staging()
     return out
 
@@ -149,22 +158,23 @@ def calculated_results_incremental(spark: SparkSession, tables_dir: str) -> Data
 
 
 def presentation_refresh(spark: SparkSession, tables_dir: str,
-                         file_date: str = DELIVERY_DATES[-1]) -> DataFrame:
+                         file_date: str | None = None) -> DataFrame:
     """Refresh the four presentation tables for one delivery; report counts."""
-    earlier = [d for d in DELIVERY_DATES if d < file_date]
+    landing = TableLanding(spark, tables_dir)
+    *earlier, file_date = _dates_until(landing, file_date)
     processed, presentation = _presentation_run(spark, tables_dir, "presentation-refresh", earlier)
-    P.ingest_delivery(processed, TableLanding(spark, tables_dir), file_date, feeds=DIM_AND_RESULTS)
+    P.ingest_delivery(processed, landing, file_date, feeds=DIM_AND_RESULTS)
     out = PR.presentation_refresh(processed, presentation, file_date)
     processed.drop_staging()
     presentation.drop_staging()
     return out
 
 
-def affected_seasons(spark: SparkSession, tables_dir: str, file_date: str = DELIVERY_DATES[-1]) -> DataFrame:
+def affected_seasons(spark: SparkSession, tables_dir: str, file_date: str | None = None) -> DataFrame:
     """All race_results rows of the seasons one delivery touched."""
-    upto = DELIVERY_DATES.index(file_date) + 1
-    rr = PR.race_results_state(TableLanding(spark, tables_dir), upto=upto)
-    return PR.affected_seasons(rr, file_date)
+    landing = TableLanding(spark, tables_dir)
+    dates = _dates_until(landing, file_date, "results")
+    return PR.affected_seasons(PR.race_results_state(landing, dates=dates), dates[-1])
 
 
 def calculated_results_full(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,9 +216,10 @@ def quarantine(batch: DataFrame, races: DataFrame, drivers: DataFrame,
     return tagged.withColumn("reason", reason).drop("_r", "_d", "_c", "_kr", "_kd", "_kc")
 
 
-def results_quarantine(spark: SparkSession, tables_dir: str, file_date: str = DELIVERY_DATES[-1]) -> DataFrame:
+def results_quarantine(spark: SparkSession, tables_dir: str, file_date: str | None = None) -> DataFrame:
     """Set aside one delivery's results rows that fail a key check; load the rest."""
     landing = TableLanding(spark, tables_dir)
+    file_date = _dates_until(landing, file_date, "results")[-1]
     processed, _ = _store(spark, "quarantine")
     raw = landing.delivery("results", file_date)
     tagged = quarantine(raw, landing.delivery("races", file_date), landing.delivery("drivers", file_date),
@@ -346,7 +357,7 @@ def baseline_history(spark: SparkSession, tables_dir: str,
     """Start tracking the results table loaded from the first delivery."""
     processed, _ = _store(spark, "baseline-history")
     landing = TableLanding(spark, tables_dir)
-    P.load_feed(processed, landing, "results", DELIVERY_DATES[0])
+    P.load_feed(processed, landing, "results", landing.dates("results")[0])
     base = H.baseline_history(P.stored(processed, "results").drop("ingestion_date"), committed_at)
     processed.overwrite(base, "results_changes")
     return processed.table("results_changes").select(
@@ -360,23 +371,26 @@ PARTITION_OUTPUT = ("result_id", "race_id", "driver_id", "position", "points", "
 
 
 def overwrite_result_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 2021-03-28 batch replaces exactly the race partitions it contains."""
+    """The second delivery's batch replaces exactly the race partitions it contains."""
     landing = TableLanding(spark, tables_dir)
     processed, _ = _store(spark, "overwrite-partitions")
-    for d in DELIVERY_DATES[:2]:
+    for d in landing.dates("results")[:2]:
         batch = P.delivery_batch(landing, "results", d).drop("race_range")
         processed.overwrite_partitions(batch, "results_by_race", "race_id")
     return processed.table("results_by_race").select(*PARTITION_OUTPUT)
 
 
-def drop_batch_partitions(spark: SparkSession, tables_dir: str, file_date: str = DELIVERY_DATES[-1]) -> DataFrame:
-    """Before a reload, drop every stored race partition the batch will reload."""
-    inp = Inputs(spark, tables_dir)
-    processed, _ = _store(spark, "drop-partitions")
-    processed.overwrite(inp.processed("results"), "results_by_race", "race_id")
-    batch = inp.raw("results").where(F.col("file_date") == file_date).select(F.col("raceId").alias("race_id"))
-    processed.drop_partitions("results_by_race", "race_id", batch)
-    return processed.table("results_by_race").select(*PARTITION_OUTPUT)
+def drop_batch_partitions(spark: SparkSession, tables_dir: str, file_date: str | None = None) -> DataFrame:
+    """Before a reload, drop all stored rows of every race that the batch will reload."""
+    landing = TableLanding(spark, tables_dir)
+    file_date = _dates_until(landing, file_date, "results")[-1]
+    processed = _stored_results(spark, tables_dir, "drop-partitions")
+    races = landing.delivery("results", file_date).select(F.col("raceId").alias("race_id")).where("race_id IS NOT NULL").distinct()
+    # Races share partitions, so only those that hold one of them are written again.
+    processed.merge(races.withColumn("race_range", P.race_range(F.col("race_id"))), "results", "race_range",
+                    lambda stored, batch: stored.join(batch.select("race_id"), "race_id", "left_anti"))
+    processed.drop_staging()
+    return processed.table("results").select(*PARTITION_OUTPUT)
 
 
 # ---------------------------------------------------------------- daily merges

@@ -94,21 +94,23 @@ def dimension_history(landing: Landing, feed: str, data_source: str = DEFAULT_SO
 
 def race_results_state(landing: Landing, upto: int | None = None,
                        dates: Sequence[str] | None = None,
-                       loaded_at: Column | None = None) -> DataFrame:
-    """race_results as the per-delivery upserts leave it, computed in one plan.
+                       loaded_at: Column | None = None, seasons: Sequence[int] = ()) -> DataFrame:
+    """race_results, of ``seasons`` if named, as the per-delivery upserts leave it, computed in one plan.
 
     Processed rows written by delivery D are exactly D's de-duplicated batch,
     so each delivery's join input comes straight from the landing; the
     sequence of upserts on (race_id, driver_name) is then replayed.
     """
-    batches = race_results_batches(landing, upto, dates, loaded_at)
-    return replay_upserts(batches, RACE_RESULTS_KEYS).select(*RACE_RESULTS_COLUMNS)
+    # A race that a delivery moved to another season is replayed whole, then told by its last one.
+    races = landing.all_deliveries("races").where(F.col("year").isin(*seasons)).select("raceId") if seasons else None
+    rows = replay_upserts(race_results_batches(landing, upto, dates, loaded_at, races), RACE_RESULTS_KEYS).select(*RACE_RESULTS_COLUMNS)
+    return rows.where(F.col("race_year").isin(*seasons)) if seasons else rows
 
 
 def race_results_batches(landing: Landing, upto: int | None = None, dates: Sequence[str] | None = None,
-                         loaded_at: Column | None = None) -> DataFrame:
-    """What each delivery upserts into race_results, with its ``version``."""
-    results = P.feed_history(landing, "results", dates=dates)
+                         loaded_at: Column | None = None, races: DataFrame | None = None) -> DataFrame:
+    """What each delivery upserts into race_results, with its ``version``; of ``races`` (raceId), by default all."""
+    results = P.feed_history(landing, "results", dates=dates, races=races)
     if upto is not None:
         results = results.where(F.col("version") <= upto)
     dims = [dimension_history(landing, f, dates=dates) for f in ("races", "circuits", "drivers", "constructors")]

@@ -140,13 +140,17 @@ def version_of(file_date: Column, dates: Sequence[str]) -> Column:
 
 
 def feed_history(landing: Landing, feed: str, data_source: str = DEFAULT_SOURCE,
-                 dates: Sequence[str] | None = None, loaded_at: Column | None = None) -> DataFrame:
+                 dates: Sequence[str] | None = None, loaded_at: Column | None = None,
+                 races: DataFrame | None = None) -> DataFrame:
     """Every delivery's shaped batch in one scan, tagged with its ``version``.
 
-    ``dates`` names the deliveries to take, by default every one the feed had.
+    ``dates`` names the deliveries to take, by default every one the feed had,
+    and ``races`` (raceId) the races, by default all.
     """
     dates = landing.dates(feed) if dates is None else dates
     raw = landing.all_deliveries(feed).where(F.col("file_date").isin(list(dates)))
+    if races is not None:
+        raw = raw.join(races, "raceId", "left_semi")
     shaped = shape(feed, raw, data_source, loaded_at).withColumn("version", version_of(F.col("file_date"), dates))
     return dedupe_results(shaped, ["version"]) if feed == "results" else shaped
 

@@ -44,8 +44,7 @@ def distinct_race_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def season_points_total(spark: SparkSession, tables_dir: str, season: int = 2020) -> DataFrame:
     """Points awarded in one season (NULL when the season has no rows)."""
-    rr = Inputs(spark, tables_dir).race_results
-    return rr.where(F.col("race_year") == season).agg(
+    return Inputs(spark, tables_dir).race_results_of(season).agg(
         F.sum("points").cast("double").alias("total_points")
     ).select(F.lit(season).cast("int").alias("race_year"), "total_points")
 
@@ -73,7 +72,7 @@ def driver_season_summary(spark: SparkSession, tables_dir: str, driver_name: str
     """One driver's points and distinct races in one season."""
     inp = Inputs(spark, tables_dir)
     name = driver_name if driver_name is not None else default_driver_name(inp)
-    rows = inp.race_results.where((F.col("driver_name") == F.lit(name)) & (F.col("race_year") == season))
+    rows = inp.race_results_of(season).where(F.col("driver_name") == F.lit(name))
     return rows.agg(
         F.sum("points").cast("double").alias("total_points"),
         F.count_distinct("race_name").alias("distinct_races"),
@@ -193,7 +192,7 @@ STANDINGS_SIDE = ("driver_nationality", "total_points", "wins", "rank")
 
 
 def _two_seasons(inp: Inputs, season_a: int, season_b: int, how: str) -> DataFrame:
-    st = inp.driver_standings
+    st = PR.driver_standings(inp.race_results_of(season_a, season_b))
     a = st.where(F.col("race_year") == season_a).select(
         "driver_name", *[F.col(c).alias(f"{c}_a") for c in STANDINGS_SIDE])
     b = st.where(F.col("race_year") == season_b).select(

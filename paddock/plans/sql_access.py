@@ -11,7 +11,7 @@ from paddock.plans import presentation as PR
 from paddock.plans import processed as P
 from paddock.plans.inputs import Inputs
 from paddock.sources import catalog as C
-from paddock.sources.feeds import DELIVERY_DATES, TableLanding
+from paddock.sources.feeds import TableLanding
 from paddock.workspace import new_run_dir
 
 
@@ -22,7 +22,8 @@ def scan_partitioned_races(spark: SparkSession, tables_dir: str, season: int = 2
     to that season's folder.
     """
     processed, _ = P.new_store(spark, new_run_dir(spark, "partitioned-races"))
-    P.load_feed(processed, TableLanding(spark, tables_dir), "races", DELIVERY_DATES[-1])
+    landing = TableLanding(spark, tables_dir)
+    P.load_feed(processed, landing, "races", landing.dates("races")[-1])
     back = spark.read.parquet(processed.path("races"))
     return back.where(F.col("race_year") == season).select(
         *[c for c in P.PROCESSED_COLUMNS["races"] if c != "ingestion_date"])
@@ -60,7 +61,7 @@ def insert_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     name = f"drivers_merge_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE TABLE {name} ({INSERT_COLUMNS}) USING parquet LOCATION '{root}/{name}'")
     raw = TableLanding(spark, tables_dir)
-    for d in DELIVERY_DATES[:2]:
+    for d in raw.dates("drivers")[:2]:
         snap = raw.delivery("drivers", d).select(
             F.lit(None).cast("date").alias("updated_date"),
             F.col("name.surname").alias("surname"), F.col("name.forename").alias("forename"),
@@ -73,7 +74,7 @@ def insert_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def race_results_views(spark: SparkSession, tables_dir: str, season: int = 2020) -> DataFrame:
     """One season of race_results as session, global and permanent views."""
-    rr = Inputs(spark, tables_dir).race_results
+    rr = Inputs(spark, tables_dir).race_results_of(season)
     _, presentation = P.new_store(spark, new_run_dir(spark, "views"))
     presentation.overwrite(rr, "race_results", "race_year")
     stored = presentation.name("race_results")
@@ -89,4 +90,4 @@ def race_results_views(spark: SparkSession, tables_dir: str, season: int = 2020)
 
 def season_results_by_parameter(spark: SparkSession, tables_dir: str, season=2020) -> DataFrame:
     """race_results of one season, the season bound as a SQL parameter."""
-    return C.season_rows_sql(spark, Inputs(spark, tables_dir).race_results, season)
+    return C.season_rows_sql(spark, Inputs(spark, tables_dir).race_results_of(season), season)
