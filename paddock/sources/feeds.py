@@ -25,9 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# The three dated deliveries of the racing feeds, in load order.
-DELIVERY_DATES = ("2021-03-21", "2021-03-28", "2021-04-18")
-
 # Source label the loading jobs stamp on every row when the caller names none.
 DEFAULT_SOURCE = "Ergast API"
 

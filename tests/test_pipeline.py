@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from paddock.plans import presentation as PR
 from paddock.plans import processed as P
-from paddock.sources.feeds import DELIVERY_DATES, TableLanding
+from paddock.sources.feeds import TableLanding
 from paddock.workspace import new_run_dir
 
+#: The dated deliveries of the test tables, in load order.
+DELIVERY_DATES = ("2021-03-21", "2021-03-28", "2021-04-18")
 FACTS = ("results", "pit_stops", "lap_times", "qualifying")
 
 

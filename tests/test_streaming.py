@@ -4,11 +4,15 @@ from pyspark.sql import functions as F
 
 from paddock.plans import processed as P
 from paddock.sinks.tables import Layer
-from paddock.sources.feeds import DELIVERY_DATES, TableLanding
+from paddock.sources.feeds import TableLanding
 from paddock.streaming import deliveries as S
 from paddock.workspace import new_run_dir
 
 
+#: The dated deliveries of the test tables, in load order.
+DELIVERY_DATES = ("2021-03-21", "2021-03-28", "2021-04-18")
+
+
 def drop_delivery(table, folder, file_date):
     table.where(F.col("file_date") == file_date).coalesce(1).write.mode("append").parquet(folder)
 
