@@ -31,7 +31,7 @@ class Inputs:
 
     def latest(self, feed: str) -> DataFrame:
         """The rows of a feed's latest delivery, camelCase."""
-        return self.landing.delivery(feed, max(self.landing.dates(feed), default=""))
+        return self.landing.latest(feed).drop("file_date")
 
     def snapshot(self, feed: str, file_date: str | None = None) -> DataFrame:
         """A processed dimension as delivery ``file_date``, by default the latest, left it."""

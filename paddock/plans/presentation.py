@@ -110,9 +110,9 @@ def race_results_state(landing: Landing, upto: int | None = None,
 def race_results_batches(landing: Landing, upto: int | None = None, dates: Sequence[str] | None = None,
                          loaded_at: Column | None = None, races: DataFrame | None = None) -> DataFrame:
     """What each delivery upserts into race_results, with its ``version``; of ``races`` (raceId), by default all."""
-    results = P.feed_history(landing, "results", dates=dates, races=races)
     if upto is not None:
-        results = results.where(F.col("version") <= upto)
+        dates = (landing.dates("results") if dates is None else dates)[:upto]
+    results = P.feed_history(landing, "results", dates=dates, races=races)
     dims = [dimension_history(landing, f, dates=dates) for f in ("races", "circuits", "drivers", "constructors")]
     return join_race_results(results, *dims, loaded_at=loaded_at, by_delivery=True)
 

@@ -144,14 +144,16 @@ def feed_history(landing: Landing, feed: str, data_source: str = DEFAULT_SOURCE,
                  races: DataFrame | None = None) -> DataFrame:
     """Every delivery's shaped batch in one scan, tagged with its ``version``.
 
-    ``dates`` names the deliveries to take, by default every one the feed had,
-    and ``races`` (raceId) the races, by default all.
+    ``dates`` names the deliveries to take, whose numbers are then the versions. By
+    default it is every one the feed had, and a version is its date. ``races`` (raceId)
+    names the races, by default all.
     """
-    dates = landing.dates(feed) if dates is None else dates
-    raw = landing.all_deliveries(feed).where(F.col("file_date").isin(list(dates)))
+    date = F.col("file_date")
+    version = date if dates is None else version_of(date, dates)
+    raw = landing.all_deliveries(feed).where(date.isNotNull() if dates is None else date.isin(list(dates)))
     if races is not None:
         raw = raw.join(races, "raceId", "left_semi")
-    shaped = shape(feed, raw, data_source, loaded_at).withColumn("version", version_of(F.col("file_date"), dates))
+    shaped = shape(feed, raw, data_source, loaded_at).withColumn("version", version)
     return dedupe_results(shaped, ["version"]) if feed == "results" else shaped
 
 
@@ -159,16 +161,17 @@ def processed_state(landing: Landing, feed: str, upto: int | None = None,
                     data_source: str = DEFAULT_SOURCE, dates: Sequence[str] | None = None,
                     loaded_at: Column | None = None) -> DataFrame:
     """A fact table as the loads of the first ``upto`` deliveries leave it."""
-    hist = feed_history(landing, feed, data_source, dates, loaded_at)
     if upto is not None:
-        hist = hist.where(F.col("version") <= upto)
+        dates = (landing.dates(feed) if dates is None else dates)[:upto]
+    hist = feed_history(landing, feed, data_source, dates, loaded_at)
     return replay_upserts(hist, FEEDS[feed].keys).select(*PROCESSED_COLUMNS[feed])
 
 
 def processed_snapshot(landing: Landing, feed: str, file_date: str | None = None,
                        data_source: str = DEFAULT_SOURCE, loaded_at: Column | None = None) -> DataFrame:
     """A dimension table as the load of delivery ``file_date``, by default the latest, leaves it."""
-    file_date = file_date or max(landing.dates(feed), default="")
+    if file_date is None:
+        return shape(feed, landing.latest(feed), data_source, loaded_at)
     return delivery_batch(landing, feed, file_date, data_source, loaded_at)
 
 

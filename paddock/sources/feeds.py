@@ -159,6 +159,11 @@ class Landing:
         """Every delivered row of a feed with its ``file_date``."""
         raise NotImplementedError
 
+    def latest(self, feed: str) -> DataFrame:
+        """The rows of a feed's latest delivery with their ``file_date``; none if it never came."""
+        date = max(self.feed_dates(feed), default="")
+        return self.delivery(feed, date).withColumn("file_date", F.lit(date))
+
     def dates(self, feed: str | None = None) -> tuple[str, ...]:
         """The dates on which a feed was delivered, in order; by default those of any feed."""
         if feed is None:
@@ -186,6 +191,11 @@ class TableLanding(Landing):
         schema = T.StructType(spec.schema.fields + [T.StructField("file_date", S, True)])
         return self.spark.read.schema(schema).parquet(self.path(feed))
 
+    def latest(self, feed: str) -> DataFrame:
+        # The date is found inside the plan, so that asking for it starts no job of its own.
+        rows = self.all_deliveries(feed)
+        return rows.where(F.col("file_date") == self.all_deliveries(feed).select(F.max("file_date")).scalar())
+
     def feed_dates(self, feed: str) -> tuple[str, ...]:
         if feed not in self._dates:
             found = self.all_deliveries(feed).select("file_date").where("file_date IS NOT NULL").distinct().collect()
