@@ -119,11 +119,15 @@ def kept_text(text: Column, dropped: Column) -> Column:
 
 
 def drop_shared_lines(docs: DataFrame) -> DataFrame:
-    """Documents without their shared lines; ``n_chars`` follows the new text."""
-    found = shared_lines(docs)
+    """Documents without their shared lines; ``n_chars`` follows the new text.
+
+    ``docs`` may have further columns of any name; they stay.
+    """
+    others = F.struct(*(docs[c] for c in docs.columns if c not in ("doc_id", "text", "n_chars")))
+    found = shared_lines(docs.select("doc_id", "text", others.alias("others")))
     text = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(kept_text(F.col("text"), F.col("dropped")))
-    rows = found.withColumn("text", text)
-    return rows.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.char_length("text").cast("long")}
+    return found.withColumn("text", text).select(*(own.get(c, F.col("others")[c]).alias(c) for c in docs.columns))
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -150,13 +150,16 @@ def copies(
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
-    """The mixed documents: each row as often as the mix takes it."""
-    drawn = copies(docs, weights).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "copies")
-    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(f"{WHITE_CLASS[0]}^{WHITE_CLASS[1:]}+")).cast("long")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source")) & (size == F.col("_size"))
-    found = docs.join(drawn.hint("shuffle_hash"), same)
-    return found.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """The mixed documents: each row as often as the mix takes it.
+
+    NULL texts have no words. ``docs`` may have further columns of any name; they stay.
+    """
+    drawn = copies(docs, weights).where("copies > 0").select("doc_id", "source", "size", "copies")
+    rows = docs.select(F.struct("*").alias("row"))
+    size = F.regexp_count(F.coalesce("row.text", F.lit("")), F.lit(f"{WHITE_CLASS[0]}^{WHITE_CLASS[1:]}+")).cast("long")
+    same = (size == F.col("size")) & F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & F.col("row.source").eqNullSafe(F.col("source"))
+    found = rows.join(drawn.hint("shuffle_hash"), same)
+    return found.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
