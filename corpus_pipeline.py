@@ -1,4 +1,4 @@
-"""Corpus pipeline: from raw documents to the token counts of a training mix.
+"""Corpus pipeline: from raw documents to the tokens of a training mix.
 
 Every stage takes all documents that the one before it kept, and is written as a
 table before the next one reads it, so a lost executor repeats no finished stage.
@@ -37,7 +37,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token count and digests of each document of the mix."""
+    """Token ids and decoded text of each document of the mix."""
     return encode_documents(docs)
 
 

@@ -12,7 +12,6 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
-from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -25,8 +24,10 @@ from paddock.llm.text import table
 TOKENIZER = "word_bpe_49k.json"
 #: Longest text, in characters, that is encoded in one go.
 PIECE = 32_768
-#: Words a codec remembers before it starts anew.
+#: Words a codec remembers before it drops those that it has not met lately.
 REMEMBERED = 150_000
+#: A word that is one token wherever it stands, as digits are: it parts words that are encoded together.
+MARK = "0"
 #: Tokens that a window must share with each side before a join counts as exact.
 AGREED = 4
 ID = np.dtype("<u4")
@@ -45,18 +46,21 @@ class Codec:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         special = self.tokenizer.get_added_tokens_decoder()
-        self.mark, self.mark_text = next((i, t.content) for i, t in special.items())
         self.special = [t.content for t in special.values()]
         self.names = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
+        (self.mark,) = self.ids(MARK).tolist()
         self.ids_of: dict[str, bytes] = {}
         self.text_of: dict[str, str] = {}
+        self.earlier: tuple[dict[str, bytes], dict[str, str]] = {}, {}
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words together, parted by a special token that none of them holds."""
-        plain = [w for w in words if "<|" not in w and not any(s in w for s in self.special)]
+        """Encode new words together, parted by a mark that none of them holds."""
+        plain = [w for w in words if MARK not in w and "<" not in w]
+        if any(s in " ".join(plain) for s in self.special):
+            plain = [w for w in plain if not any(s in w for s in self.special)]
         for at in range(0, len(plain), 20_000):
             part = plain[at : at + 20_000]
-            ids = self.tokenizer.encode_batch_fast([self.mark_text.join(part)], add_special_tokens=False)[0].ids
+            ids = self.tokenizer.encode_batch_fast([f" {MARK} ".join(part)], add_special_tokens=False)[0].ids
             coded, names = np.array(ids, ID), [self.names[i] for i in ids]
             octets, start = coded.tobytes(), 0
             for word, end in zip(part, [*np.flatnonzero(coded == self.mark).tolist(), len(ids)], strict=True):
@@ -70,10 +74,13 @@ class Codec:
     def encode_all(self, texts: list[str]) -> Iterator[tuple[bytes, str]]:
         """For each text its ids, as little-endian 32-bit numbers, and what they decode to."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.ids_of) > REMEMBERED:
-            self.ids_of.clear()
-            self.text_of.clear()
-        self._learn(list(set().union(*split).difference(self.ids_of)))
+        if len(self.ids_of) > REMEMBERED // 2:
+            self.earlier = self.ids_of, self.text_of
+            self.ids_of, self.text_of = {}, {}
+        new, (ids_of, text_of) = set().union(*split).difference(self.ids_of), self.earlier
+        for word in new.intersection(ids_of):
+            self.ids_of[word], self.text_of[word] = ids_of[word], text_of[word]
+        self._learn(list(new.difference(ids_of)))
         for words in split:
             yield b"".join(map(self.ids_of.__getitem__, words)), " ".join(filter(None, map(self.text_of.__getitem__, words)))
 
@@ -145,21 +152,22 @@ def halves(text: str, most: int) -> list[str]:
     return halves(text[:cut], most) + halves(text[cut:], most)
 
 
-RESULT = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+RESULT = "doc_id long, n_tokens long, ids binary, decoded string"
 
 
-def _digests(doc_id: list, coded: list[tuple[bytes, str]]) -> pd.DataFrame:
+def _coded(doc_id: list, coded: list[tuple[bytes, str]]) -> pd.DataFrame:
     return pd.DataFrame({
         "doc_id": pd.array(doc_id, "Int64"),
         "n_tokens": [len(ids) // ID.itemsize for ids, _ in coded],
-        "ids_sha256": [sha256(ids).hexdigest() for ids, _ in coded],
-        "decoded_sha256": [sha256(text.encode()).hexdigest() for _, text in coded],
+        "ids": [ids for ids, _ in coded],
+        "decoded": [text for _, text in coded],
     })
 
 
-def encode(docs: DataFrame, tokenizer: str, piece: int = PIECE) -> DataFrame:
-    """Token count and digests of ids and decoded text for every row of ``docs`` (doc_id, text).
+def encode_texts(docs: DataFrame, tokenizer: str, piece: int = PIECE) -> DataFrame:
+    """Token count, ids and decoded text for every row of ``docs`` (doc_id, text).
 
+    ``ids`` holds little-endian unsigned 32-bit integers, ready to be put one after another.
     ``tokenizer`` is a file that every executor can read. NULL texts count as empty.
     Special tokens inside texts are encoded as such.
     """
@@ -170,7 +178,7 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = PIECE) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 rows = batch.iloc[at : at + 1000]
-                yield _digests(rows["doc_id"].tolist(), list(codec.encode_all(rows["text"].tolist())))
+                yield _coded(rows["doc_id"].tolist(), list(codec.encode_all(rows["text"].tolist())))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -190,7 +198,7 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = PIECE) -> DataFrame:
         parts = parts.sort_values("part")
         ids = join_all(codec, [(t, np.frombuffer(i, ID)) for t, i in zip(parts["text"], parts["ids"])])
         doc_id = parts["doc_id"].iat[0]
-        return _digests([None if pd.isna(doc_id) else int(doc_id)], [(ids.tobytes(), codec.decode(ids))])
+        return _coded([None if pd.isna(doc_id) else int(doc_id)], [(ids.tobytes(), codec.decode(ids))])
 
     short = texts.where(F.char_length("text") <= piece).mapInPandas(whole, RESULT)
     long = texts.where(F.char_length("text") > piece).withColumn("row", F.monotonically_increasing_id())
@@ -199,11 +207,22 @@ def encode(docs: DataFrame, tokenizer: str, piece: int = PIECE) -> DataFrame:
     return short.unionByName(coded.groupBy("row").applyInPandas(assemble, RESULT))
 
 
+def with_digests(coded: DataFrame) -> DataFrame:
+    """SHA-256 digests in place of the ids and the decoded text of ``encode_texts``."""
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def encode(docs: DataFrame, tokenizer: str, piece: int = PIECE) -> DataFrame:
+    """Token count and digests of ids and decoded text for every row of ``docs`` (doc_id, text)."""
+    return with_digests(encode_texts(docs, tokenizer, piece))
+
+
 def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """``encode`` with the vocabulary file of a folder, by default the one in TOKENIZER_DIR."""
-    return encode(docs, os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
+    """``encode_texts`` with the vocabulary file of a folder, by default the one in TOKENIZER_DIR."""
+    return encode_texts(docs, os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of every document."""
-    return encode_documents(table(spark, tables_dir, "documents"))
+    return with_digests(encode_documents(table(spark, tables_dir, "documents")))

@@ -1,10 +1,12 @@
 """The whole corpus pipeline over small documents that the test makes up."""
 
+import os
 import random
 from pathlib import Path
 
 import corpus_pipeline
-from paddock.llm import line_dedup, mixing
+import numpy as np
+from paddock.llm import bpe, line_dedup, mixing
 from paddock.workspace import shared_root
 
 SHARED = "This footer line is long enough to count and closes many of the pages."
@@ -23,8 +25,15 @@ def test_stages_drop_junk_lines_and_copies_and_leave_one_table(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     root = Path(shared_root(spark).removeprefix("file:"))
     before = set(root.iterdir()) if root.exists() else set()
-    kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    mix = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = {r.doc_id for r in mix}
     assert kept and kept <= set(range(30))
+    tokenizer = bpe.Codec(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER)).tokenizer
+    for r in mix:
+        ids = tokenizer.encode(texts[r.doc_id].removesuffix(f"\n{SHARED}"), add_special_tokens=False).ids
+        footer = tokenizer.encode(SHARED, add_special_tokens=False).ids
+        assert np.frombuffer(r.ids, "<u4").tolist() in (ids, ids + footer) and r.n_tokens * 4 == len(r.ids)
+        assert r.decoded == tokenizer.decode(np.frombuffer(r.ids, "<u4").tolist(), skip_special_tokens=False)
     assert len(set(root.iterdir()) - before) == 1
 
 
