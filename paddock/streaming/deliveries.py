@@ -1,8 +1,9 @@
 """Structured Streaming forms of the feed loads.
 
-Deliveries land as files in a watched folder, one file per delivery, and are
-read with the declared feed schema (plus ``file_date``) one file per
-micro-batch, so each micro-batch is one delivery.
+Deliveries land as files in a watched folder and are read with the declared feed
+schema (plus ``file_date``). Each micro-batch is one delivery: by default one file;
+with ``whole_folder`` all files that are new when the stream starts, for deliveries
+of many files.
 
 * ``start_results_upsert``: each micro-batch is loaded exactly as the batch
   results job loads a delivery (rename, de-duplicate per race and driver,
@@ -10,18 +11,17 @@ micro-batch, so each micro-batch is one delivery.
   batch in the layer's stream log under its stream's checkpoint, so a batch
   replayed after a restart is skipped and another stream's batches are not.
   The upsert's staged publish covers a stop in mid-write.
-* ``start_lap_summary``: per-car lap statistics kept current with Spark's
-  own state: repeated laps are dropped across micro-batches
-  (``dropDuplicates`` on the lap key, state kept in the checkpoint) and the
-  running aggregate is emitted in update mode and upserted into a table.
+* ``start_lap_summary``: per-car lap statistics kept current in a table. Beside a
+  car's statistics it holds the laps seen, a number each, so a repeated lap counts
+  once across micro-batches, and the checkpoint keeps no state for every lap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -31,39 +31,41 @@ from paddock.sinks.tables import Layer
 from paddock.sources.feeds import DEFAULT_SOURCE, FEEDS
 
 
-def delivery_stream(spark: SparkSession, feed: str, folder: str) -> DataFrame:
-    """Stream a feed's delivery files, one file (one delivery) per micro-batch."""
+def delivery_stream(spark: SparkSession, feed: str, folder: str, whole_folder: bool = False) -> DataFrame:
+    """Stream a feed's delivery files, one file or all new files (one delivery) per micro-batch."""
     spec = FEEDS[feed]
     schema = T.StructType(spec.schema.fields + [T.StructField("file_date", T.StringType(), True)])
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    reader = spark.readStream.schema(schema)
+    return (reader if whole_folder else reader.option("maxFilesPerTrigger", 1)).parquet(folder)
 
 
 STREAM_LOG = "stream_log"
 
 
-def _upsert_once(layer: Layer, stream: str, batch_id: int, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
-    """Upsert a micro-batch unless the log holds it; batches count from zero in every ``stream``."""
+def _load_once(layer: Layer, stream: str, batch_id: int, table: str, load: Callable[[str], None]) -> None:
+    """``load`` a micro-batch into ``table`` by a tag of its own, unless the log holds it; batches count from zero in every ``stream``."""
     if layer.exists(STREAM_LOG) and not layer.table(STREAM_LOG).where(
             (F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty():
         return
     tag = f"{sha256(stream.encode()).hexdigest()[:16]}_{batch_id}"
-    layer.upsert(rows, table, keys, "race_range", tag=tag)
-    row = layer.spark.createDataFrame([(stream, batch_id)], "stream string, batch_id bigint")
+    load(tag)
+    row = layer.spark.createDataFrame([(stream, batch_id)], "stream string, batch_id bigint").coalesce(1)
     layer.append(row.withColumn("completed_at", F.current_timestamp()), STREAM_LOG)
     layer.drop_staged(table, tag)
 
 
 def start_results_upsert(spark: SparkSession, folder: str, processed: Layer, checkpoint: str,
-                         data_source: str = DEFAULT_SOURCE) -> StreamingQuery:
+                         data_source: str = DEFAULT_SOURCE, whole_folder: bool = False) -> StreamingQuery:
     """Upsert each results delivery arriving in ``folder`` into ``processed.results``."""
     keys = FEEDS["results"].keys
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         shaped = P.dedupe_results(P.shape("results", batch, data_source), ["file_date"])
-        _upsert_once(processed, checkpoint, batch_id, shaped, "results", keys)
+        _load_once(processed, checkpoint, batch_id, "results",
+                   lambda tag: processed.upsert(shaped, "results", keys, "race_range", tag=tag))
 
     return (
-        delivery_stream(spark, "results", folder).writeStream
+        delivery_stream(spark, "results", folder, whole_folder).writeStream
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -71,27 +73,48 @@ def start_results_upsert(spark: SparkSession, folder: str, processed: Layer, che
     )
 
 
-def start_lap_summary(spark: SparkSession, folder: str, presentation: Layer, checkpoint: str) -> StreamingQuery:
+#: Bits of a lap's number that hold its time: 0 for none, or the milliseconds above the least integer.
+TIME_BITS, LEAST = 33, -(1 << 31) - 1
+
+
+def _lap_number(lap: Column, milliseconds: Column) -> Column:
+    """A lap and its time as one number; a lap without a time comes first."""
+    return F.shiftleft(lap.cast("bigint"), TIME_BITS) + F.coalesce(milliseconds.cast("bigint") - F.lit(LEAST), F.lit(0))
+
+
+def _summarized(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Lap statistics of each car from the laps that the stored table and a batch hold; each lap counts once."""
+    columns = ["race_id", "driver_id", "race_range", "seen"]
+    rows = batch.select(*columns) if stored is None else stored.select(*columns).unionByName(batch.select(*columns))
+    ordered = rows.groupBy("race_id", "driver_id", "race_range").agg(F.sort_array(F.flatten(F.collect_list("seen"))).alias("seen"))
+
+    def last_of_lap(number: Column, at: Column) -> Column:
+        following = F.get("seen", at + 1)
+        return following.isNull() | (F.shiftright(following, TIME_BITS) != F.shiftright(number, TIME_BITS))
+
+    once = ordered.withColumn("seen", F.filter("seen", last_of_lap))
+    time = F.lit((1 << TIME_BITS) - 1)
+    timed = once.withColumn("_ms", F.filter(F.transform("seen", lambda n: n.bitwiseAND(time)), lambda ms: ms > 0))
+    total = F.aggregate("_ms", F.lit(0).cast("bigint"), lambda a, ms: a + ms + F.lit(LEAST))
+    return timed.withColumn("total_ms", F.when(F.size("_ms") > 0, total)).select(
+        "race_id", "driver_id", F.size("seen").cast("bigint").alias("laps"),
+        (F.array_min("_ms") + F.lit(LEAST)).cast("int").alias("best_lap_ms"),
+        (F.col("total_ms") / F.size("_ms")).alias("mean_lap_ms"), "total_ms", "seen", "race_range")
+
+
+def start_lap_summary(spark: SparkSession, folder: str, presentation: Layer, checkpoint: str,
+                      whole_folder: bool = False) -> StreamingQuery:
     """Keep per-car lap statistics current as lap deliveries arrive."""
-    laps = delivery_stream(spark, "lap_times", folder).select(
-        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "milliseconds")
-    summary = laps.dropDuplicates(["race_id", "driver_id", "lap"]).groupBy("race_id", "driver_id").agg(
-        F.count(F.lit(1)).alias("laps"),
-        F.min("milliseconds").alias("best_lap_ms"),
-        F.sum("milliseconds").cast("bigint").alias("total_ms"),
-        F.count("milliseconds").alias("_timed"),
-    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "race_id", "driver_id", "laps", "best_lap_ms",
-            (F.col("total_ms") / F.col("_timed")).alias("mean_lap_ms"), "total_ms",
-            P.race_range(F.col("race_id")).alias("race_range"),
-        )
-        _upsert_once(presentation, checkpoint, batch_id, rows, "lap_summary", ["race_id", "driver_id"])
+        race, number = F.col("raceId"), _lap_number(F.col("lap"), F.col("milliseconds"))
+        cars = batch.groupBy(race.alias("race_id"), F.col("driverId").alias("driver_id")).agg(F.collect_set(number).alias("seen"))
+        rows = cars.withColumn("race_range", P.race_range(F.col("race_id")))
+        _load_once(presentation, checkpoint, batch_id, "lap_summary", lambda tag: presentation.merge(
+            rows, "lap_summary", "race_range", _summarized, tag, may_empty=False))
 
     return (
-        summary.writeStream.outputMode("update")
+        delivery_stream(spark, "lap_times", folder, whole_folder).writeStream
         .foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

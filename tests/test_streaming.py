@@ -1,5 +1,7 @@
 """Streaming loads: restart from the checkpoint gives the batch result."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from paddock.plans import processed as P
@@ -58,7 +60,21 @@ def test_lap_summary_stream_counts_repeats_once(spark, small):
     # The first delivery again: every lap in it is a repeat.
     drop_delivery(table, folder, DELIVERY_DATES[0])
     S.start_lap_summary(spark, folder, layer, checkpoint).awaitTermination()
+    # Laps seen are kept per car in the table, not one by one in the checkpoint.
+    assert not Path(checkpoint.removeprefix("file:"), "state").exists()
     from paddock.plans.laps import lap_time_summary
     got = layer.table("lap_summary").select("race_id", "driver_id", "laps", "best_lap_ms", "mean_lap_ms", "total_ms")
     want = lap_time_summary(spark, small)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_delivery_of_many_files_is_one_batch(spark, small):
+    landing, run = TableLanding(spark, small), new_run_dir(spark, "test-many-files")
+    layer = Layer(spark, "stream_test_many", f"{run}/processed")
+    for d in DELIVERY_DATES:
+        landing.all_deliveries("results").where(F.col("file_date") == d).repartition(5).write.mode("append").parquet(f"{run}/landing")
+        S.start_results_upsert(spark, f"{run}/landing", layer, f"{run}/checkpoint", whole_folder=True).awaitTermination()
+    assert layer.table(S.STREAM_LOG).count() == len(DELIVERY_DATES)
+    got = P.stored(layer, "results").drop("ingestion_date")
+    want = P.processed_state(landing, "results").drop("ingestion_date")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
