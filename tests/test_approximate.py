@@ -73,3 +73,10 @@ def test_pit_crew_median_rank_error_within_one_percent(spark, data_root):
     bad = check.where(F.greatest(F.col("lo") - 0.5 * F.col("n"), 0.5 * F.col("n") - F.col("hi"))
                       > F.greatest(F.lit(1.0), 0.01 * F.col("n")))
     assert bad.count() == 0
+
+
+def test_laps_are_dealt_out_by_the_size_of_their_table(spark, small, monkeypatch):
+    inp = Inputs(spark, small)
+    assert laps.all_laps(inp).rdd.getNumPartitions() == inp.shares("lap_times")
+    monkeypatch.setattr("paddock.plans.inputs.SHARE", 1000)
+    assert laps.all_laps(inp).rdd.getNumPartitions() == inp.shares("lap_times") > 20
