@@ -26,24 +26,29 @@ def check_feed(rows: DataFrame, keys: list[str], calendar: DataFrame, roster: Da
 
     ``calendar`` has (file_date, raceId, late) and ``roster`` (file_date, driverId), each id once.
     """
-    # Repeated rows are folded before anything else moves.
-    rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
-    # Each key knows the delivery it first came in, so deliveries are never compared in pairs.
     whole = reduce(lambda a, b: a & b, (F.col(k).isNotNull() for k in keys))
-    first = F.min("file_date").over(Window.partitionBy(*keys))
-    again = rows.where(whole).select(*keys, "file_date").distinct().withColumn("_again", F.col("file_date") > first).groupBy("file_date").agg(
-        F.count_if("_again").alias("redelivered_keys"))
-    known = rows.join(calendar.withColumn("_race", F.lit(True)), ["file_date", "raceId"], "left").join(
+    # Rows move once, by their key; those without a full key are spread by their values.
+    columns = [*rows.columns, "_spread"]
+    dealt = rows.withColumn("_spread", F.when(~whole, F.xxhash64(*rows.columns))).repartition(*keys, "_spread")
+    folded = dealt.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Each key knows the delivery before, so deliveries are never compared in pairs; NULL for its first row.
+    key = Window.partitionBy(*keys, "_spread").orderBy("file_date")
+    again = whole & (F.lag("file_date").over(key) < F.col("file_date"))
+    # A car's rows share race and driver, so they are counted before these are looked up.
+    cars = folded.withColumn("_again", again).groupBy("file_date", "raceId", "driverId").agg(
+        F.sum("_n").alias("_n"), F.sum(F.col("_n") - 1).alias("_repeated"),
+        F.sum(F.when(~whole, F.col("_n")).otherwise(0)).alias("_keyless"), F.count_if("_again").alias("_again"))
+    known = cars.join(calendar.withColumn("_race", F.lit(True)), ["file_date", "raceId"], "left").join(
         roster.withColumn("_driver", F.lit(True)), ["file_date", "driverId"], "left")
 
     def total(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("_n")).otherwise(0))
 
-    counted = known.groupBy("file_date").agg(
-        F.sum("_n").alias("row_count"), F.sum(F.col("_n") - 1).alias("repeated_rows"), total(~whole).alias("null_key_rows"),
+    return known.groupBy("file_date").agg(
+        F.sum("_n").alias("row_count"), F.sum("_repeated").alias("repeated_rows"), F.sum("_keyless").alias("null_key_rows"),
+        F.sum("_again").alias("redelivered_keys"),
         total(F.col("raceId").isNotNull() & F.col("_race").isNull()).alias("unknown_race_rows"),
         total(F.col("driverId").isNotNull() & F.col("_driver").isNull()).alias("unknown_driver_rows"), total(F.col("late")).alias("late_rows"))
-    return counted.join(again, "file_date", "left")
 
 
 def delivery_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
