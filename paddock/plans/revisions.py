@@ -149,7 +149,7 @@ def erase_drivers(processed: Layer, presentation: Layer, driver_ids: Iterable[in
             continue
         part = P.PARTITION_COLUMN.get(table, "race_range" if table == "race_results" else None)
         if part:
-            layer.merge(rows.where(theirs), table, part, lambda stored, _: stored.where(~theirs), tag="erase")
+            layer.merge(rows.where(theirs), table, part, lambda stored, _: stored.where(~theirs), tag="erase", in_place=True)
         else:
             layer.overwrite(layer.stage(rows.where(~theirs), table, "erase"), table)
         layer.drop_staged(table, "erase")

@@ -62,7 +62,7 @@ def start_results_upsert(spark: SparkSession, folder: str, processed: Layer, che
     def apply(batch: DataFrame, batch_id: int) -> None:
         shaped = P.dedupe_results(P.shape("results", batch, data_source), ["file_date"])
         _load_once(processed, checkpoint, batch_id, "results",
-                   lambda tag: processed.upsert(shaped, "results", keys, "race_range", tag=tag))
+                   lambda tag: processed.upsert(shaped, "results", keys, P.UPSERT_PARTITIONS, tag=tag))
 
     return (
         delivery_stream(spark, "results", folder, whole_folder).writeStream
