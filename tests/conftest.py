@@ -22,6 +22,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def no_views_left(spark):
+    """A session view shows up in every database's table list, so each test drops its own."""
+    yield
+    for view in spark.sql("SHOW VIEWS").where("isTemporary").collect():
+        spark.catalog.dropTempView(view.viewName)
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"].rstrip("/")

@@ -4,8 +4,10 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from paddock.plans import processed as P
+from paddock.plans.jobs import delete_from_table
 from paddock.sinks.tables import Layer
 from paddock.workspace import new_run_dir
 
@@ -63,3 +65,18 @@ def test_load_stopped_at_any_step_ends_the_same(spark, monkeypatch, step):
         load(layer, batch)
         layer.drop_staged("facts", batch[0][3])
     assert stored(layer) == BOTH
+
+
+def test_deletion_writes_rows_where_they_are(spark, monkeypatch):
+    layer, plans, real = new_layer(spark), [], Layer._clustered
+    load(layer, FIRST)
+
+    def look(*args, **kwargs):
+        written = real(*args, **kwargs)
+        plans.append(written._jdf.queryExecution().toString().lower())
+        return written
+
+    monkeypatch.setattr(Layer, "_clustered", look)
+    delete_from_table(layer, "facts", "part", F.col("k").isin(1, 3))
+    assert stored(layer) == Counter([FIRST[1], FIRST[4]])
+    assert plans and not any("rebalance" in plan for plan in plans)
