@@ -1,5 +1,6 @@
 """Feed readers on small made-up files, including malformed rows."""
 
+import gzip
 import os
 import tempfile
 import uuid
@@ -72,6 +73,17 @@ def test_headerless_csv_parts_glob(spark):
     assert [r["milliseconds"] for r in rows] == [90100, None]
 
 
+def test_compressed_csv_parts_are_read_beside_plain_ones(spark, tmp_path):
+    folder = tmp_path / "2021-03-21" / "lap_times"
+    folder.mkdir(parents=True)
+    # Made-up lap parts; the last file is still being copied.
+    (folder / "part-1.csv").write_text("5,1,1,2,1:30.100,90100\n")
+    (folder / "part-2.csv.gz").write_bytes(gzip.compress(b"5,1,2,1,1:29.000,89000\n"))
+    (folder / "part-3.csv.tmp").write_text("5,1,3,1,1:2")
+    laps = FolderLanding(spark, str(tmp_path)).delivery("lap_times", "2021-03-21")
+    assert [r["milliseconds"] for r in laps.orderBy("lap").collect()] == [90100, 89000]
+
+
 def test_raw_table_reads_in_place(spark):
     d = tempfile.mkdtemp(prefix="raw-")
     # Made-up lap rows for a raw table declared over the folder.
