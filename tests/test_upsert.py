@@ -80,3 +80,19 @@ def test_deletion_writes_rows_where_they_are(spark, monkeypatch):
     delete_from_table(layer, "facts", "part", F.col("k").isin(1, 3))
     assert stored(layer) == Counter([FIRST[1], FIRST[4]])
     assert plans and not any("rebalance" in plan for plan in plans)
+
+
+def test_small_partitions_are_written_by_all_tasks_and_others_keep_their_files(spark):
+    layer = new_layer(spark)
+    folder = Path(layer.path("by_part").removeprefix("file:"))
+
+    def put(count, v):
+        rows = spark.range(count).select("id", F.lit(v).alias("v"), F.col("id").alias("part"))
+        layer.overwrite_small_partitions(rows, "by_part", "part")
+        return {f.parent.name: f.name for f in folder.rglob("*.parquet")}
+
+    first, second = put(40, 1), put(20, 2)
+    replaced = {f"part={i}" for i in range(20)}
+    assert {part for part in first if second[part] != first[part]} == replaced
+    assert len({second[part].split("-")[1] for part in replaced}) > 1
+    assert Counter(r.v for r in layer.table("by_part").collect()) == {1: 20, 2: 20}
