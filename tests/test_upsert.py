@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from paddock.plans import processed as P
 from paddock.plans.jobs import delete_from_table
-from paddock.sinks.tables import Layer
+from paddock.sinks import tables
+from paddock.sinks.tables import Layer, session_setting
 from paddock.workspace import new_run_dir
 
 COLUMNS = "k long, v int, part long, day string"
@@ -82,6 +83,18 @@ def test_deletion_writes_rows_where_they_are(spark, monkeypatch):
     assert plans and not any("rebalance" in plan for plan in plans)
 
 
+def test_task_that_writes_arranged_rows_reads_few_bytes(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ARRANGED_BYTES", 1 << 20)
+    layer = new_layer(spark)
+    rows = spark.range(0, 4000, numPartitions=4).select("id", F.lit(1).alias("part"))
+    layer.overwrite(rows, "arranged")
+    layer.overwrite(rows, "facts", "part")
+    with session_setting(spark, "spark.sql.files.minPartitionNum", "1"):  # as in a large table, tasks take all they may
+        layer.overwrite_partitions(layer.table("arranged"), "facts", "part", arranged=True)
+    assert len([*Path(layer.path("facts").removeprefix("file:")).rglob("*.parquet")]) == 4
+    assert layer.table("facts").distinct().count() == layer.table("facts").count() == 4000
+
+
 def test_small_partitions_are_written_by_all_tasks_and_others_keep_their_files(spark):
     layer = new_layer(spark)
     folder = Path(layer.path("by_part").removeprefix("file:"))
