Lap summary stream: deal laps out before collecting them per car

Symptom: lap_times_stream_summary spilled to disk while it read a large delivery.
Evidence: a task collected laps per car as it read a file. Beyond 128 cars Spark sorts all of the task's remaining rows for that, and a file's row group can't be split. Over 15 million laps, 4 local cores, 2 GB, that stage alone spilled 106 MB.
Fix: laps are dealt out by car first, and each task then collects at most 8 MB of them. Stored cars are joined with the new ones instead of being grouped again, so a small delivery is sent to them and they stay in place.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1071 -> 929 s, shuffle 5.29 -> 4.10 GB, spill 0.60 -> 0.00 GB, read 5.57 -> 5.63 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 143 -> 76 MB; at 6 GB of input CPU 4464 -> 3986 s, shuffle 31.77 -> 34.68 GB, spill 7.35 -> 0.00 GB, read 33.30 -> 33.71 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 143 -> 103 MB; with hot keys, at 1 GB of input CPU 920 -> 890 s, shuffle 5.29 -> 4.10 GB, spill 0.79 -> 0.00 GB, read 5.57 -> 5.63 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 143 -> 76 MB.

@@ -19,6 +19,7 @@ of many files.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paddock.plans import processed as P
-from paddock.sinks.tables import Layer
+from paddock.sinks.tables import Layer, session_setting
 from paddock.sources.feeds import DEFAULT_SOURCE, FEEDS
 
 
@@ -73,6 +74,8 @@ def start_results_upsert(spark: SparkSession, folder: str, processed: Layer, che
     )
 
 
+#: Bytes of dealt-out laps that a task collects into cars at most. It sorts them, which takes about ten times as much memory.
+DEALT_BYTES = 8 << 20
 #: Bits of a lap's number that hold its time: 0 for none, or the milliseconds above the least integer.
 TIME_BITS, LEAST = 33, -(1 << 31) - 1
 
@@ -83,10 +86,19 @@ def _lap_number(lap: Column, milliseconds: Column) -> Column:
 
 
 def _summarized(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Lap statistics of each car from the laps that the stored table and a batch hold; each lap counts once."""
+    """Lap statistics of each car from the laps that the stored table and a batch hold; each lap counts once.
+
+    Either side has one row per car. Stored rows are joined, not grouped: a small batch is sent to them.
+    """
     columns = ["race_id", "driver_id", "race_range", "seen"]
-    rows = batch.select(*columns) if stored is None else stored.select(*columns).unionByName(batch.select(*columns))
-    ordered = rows.groupBy("race_id", "driver_id", "race_range").agg(F.sort_array(F.flatten(F.collect_list("seen"))).alias("seen"))
+    rows = batch.select(*columns)
+    if stored is not None:
+        old, new = stored.select(*columns).alias("old"), rows.alias("new")
+        same_car = F.col("old.race_id").eqNullSafe(F.col("new.race_id")) & F.col("old.driver_id").eqNullSafe(F.col("new.driver_id"))
+        seen = F.when(F.col("new.seen").isNull(), F.col("old.seen")).otherwise(F.concat("old.seen", "new.seen"))
+        rows = old.join(new, same_car, "left").select("old.race_id", "old.driver_id", "old.race_range", seen.alias("seen")).unionByName(
+            new.join(old, same_car, "left_anti"))
+    ordered = rows.withColumn("seen", F.sort_array("seen"))
 
     def last_of_lap(number: Column, at: Column) -> Column:
         following = F.get("seen", at + 1)
@@ -108,10 +120,15 @@ def start_lap_summary(spark: SparkSession, folder: str, presentation: Layer, che
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         race, number = F.col("raceId"), _lap_number(F.col("lap"), F.col("milliseconds"))
-        cars = batch.groupBy(race.alias("race_id"), F.col("driverId").alias("driver_id")).agg(F.collect_set(number).alias("seen"))
+        # Dealt out first: a task that collected laps as it reads a file would have to sort all of them.
+        laps = batch.select(race.alias("race_id"), F.col("driverId").alias("driver_id"), number.alias("lap")).repartition("race_id", "driver_id")
+        cars = laps.groupBy("race_id", "driver_id").agg(F.collect_set("lap").alias("seen"))
         rows = cars.withColumn("race_range", P.race_range(F.col("race_id")))
-        _load_once(presentation, checkpoint, batch_id, "lap_summary", lambda tag: presentation.merge(
-            rows, "lap_summary", "race_range", _summarized, tag, may_empty=False))
+        with ExitStack() as settings:
+            for session in (batch.sparkSession, presentation.spark):
+                settings.enter_context(session_setting(session, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(DEALT_BYTES)))
+            _load_once(presentation, checkpoint, batch_id, "lap_summary", lambda tag: presentation.merge(
+                rows, "lap_summary", "race_range", _summarized, tag, may_empty=False))
 
     return (
         delivery_stream(spark, "lap_times", folder, whole_folder).writeStream
