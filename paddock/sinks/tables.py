Stored tables: put rows into their partitions without sorting them

Symptom: driver_erasure spilled to disk when it loaded the laps and when it wrote back the laps that stay.
Evidence: a task that writes several partitions sorted all its rows by partition first. Over 15 million laps, 4 local cores, 2 GB, the first load of the laps spilled 154 MB and the write after the erasure 174 MB.
Fix: a task fills the files of up to 32 partitions side by side, as its rows come, and sorts only rows of further partitions.
Effect: at 1 GB of input CPU 2769 -> 2264 s, shuffle 8.18 -> 8.18 GB, spill 2.36 -> 0.00 GB, read 6.77 -> 6.77 GB, longest task 45 -> 31 s, peak JVM execution memory of a task 1208 -> 236 MB; at 6 GB of input CPU 10682 -> 10138 s, shuffle 51.55 -> 51.55 GB, spill 15.55 -> 0.00 GB, read 39.85 -> 39.85 GB, longest task 50 -> 39 s, peak JVM execution memory of a task 1074 -> 772 MB; with hot keys, at 1 GB of input CPU 2532 -> 2359 s, shuffle 7.84 -> 7.84 GB, spill 2.28 -> 0.00 GB, read 6.69 -> 6.69 GB, longest task 47 -> 36 s, peak JVM execution memory of a task 1208 -> 236 MB.

@@ -33,8 +33,10 @@ from paddock.operators import changes
 
 #: The values of a batch's key column are told apart by this many numbers at most, a list that fits every task.
 KEY_NUMBERS = 1 << 18
-#: Bytes of files that a task reads at most when it writes arranged rows. It sorts them, which takes over ten times as much memory.
+#: Bytes of files that a task reads at most when it writes arranged rows. If it sorts them, that takes over ten times as much memory.
 ARRANGED_BYTES = 32 << 20
+#: Partitions whose files a task fills side by side, as its rows come. It sorts only rows of further ones.
+OPEN_PARTITIONS = 32
 
 
 @contextmanager
@@ -127,7 +129,12 @@ class Layer:
         w = self._clustered(df, table, partition_by).write.mode("overwrite").format("parquet").option("compression", codec)
         if partition_by:
             w = w.partitionBy(*_listed(partition_by))
-        w.saveAsTable(self.name(table))
+        with self._side_by_side():
+            w.saveAsTable(self.name(table))
+
+    def _side_by_side(self):
+        """Writes that need not hold and sort a task's rows to put them into their partitions."""
+        return session_setting(self.spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_PARTITIONS))
 
     def create_as(self, df: DataFrame, table: str) -> DataFrame:
         """``CREATE TABLE … USING parquet AS SELECT``: store a query's result as a new table."""
@@ -151,7 +158,7 @@ class Layer:
             return
         stored = self.table(table).columns
         pieces = session_setting(self.spark, "spark.sql.files.maxPartitionBytes", str(ARRANGED_BYTES)) if arranged else nullcontext()
-        with session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), pieces:
+        with session_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), self._side_by_side(), pieces:
             self._clustered(df.select(*stored), table, partition_by, arranged).write.insertInto(
                 self.name(table), overwrite=True)
 

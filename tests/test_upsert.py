@@ -109,3 +109,30 @@ def test_small_partitions_are_written_by_all_tasks_and_others_keep_their_files(s
     assert {part for part in first if second[part] != first[part]} == replaced
     assert len({second[part].split("-")[1] for part in replaced}) > 1
     assert Counter(r.v for r in layer.table("by_part").collect()) == {1: 20, 2: 20}
+
+
+def test_rows_go_into_their_partitions_without_a_sort(spark, monkeypatch):
+    layer, plans, real = new_layer(spark), [], Layer._clustered
+    load(layer, FIRST)
+
+    def look(self, df, table, *args):
+        written = real(self, df, table, *args)
+        if table == "facts":
+            written.createOrReplaceTempView("written")
+            plans.append(spark.sql(f"EXPLAIN INSERT OVERWRITE {self.name(table)} SELECT * FROM written").first()[0])
+        return written
+
+    monkeypatch.setattr(Layer, "_clustered", look)
+    load(layer, SECOND)
+    assert stored(layer) == BOTH
+    assert plans and not any("Sort" in plan for plan in plans)
+
+
+def test_task_writes_more_partitions_than_it_keeps_open(spark, monkeypatch):
+    monkeypatch.setattr(tables, "OPEN_PARTITIONS", 2)
+    layer = new_layer(spark)
+    rows = spark.range(0, 600, numPartitions=1).select("id", (F.col("id") % 7).alias("part"))
+    layer.overwrite(rows, "many", "part")
+    layer.overwrite_partitions(rows.where("part > 1"), "many", "part", arranged=True)
+    assert Counter(map(tuple, layer.table("many").collect())) == Counter((i, i % 7) for i in range(600))
+    assert all(len([*folder.glob("*.parquet")]) == 1 for folder in Path(layer.path("many").removeprefix("file:")).glob("part=*"))
